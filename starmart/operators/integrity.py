@@ -79,7 +79,7 @@ def _split_table(spec: TableSpec, df: DataFrame, accepted: Mapping[str, DataFram
     return ok, rejected
 
 
-def integrity_split(tables: Mapping[str, DataFrame]) -> IntegrityResult:
+def integrity_split(tables: Mapping[str, DataFrame], persist=None) -> IntegrityResult:
     """Split one delivery (batch rows of the batched tables, whole master tables).
 
     Exact repeats count once.  The first applying reason rejects a row: a NULL key
@@ -88,6 +88,9 @@ def integrity_split(tables: Mapping[str, DataFrame]) -> IntegrityResult:
     from parents to children.  Before judging, dangling manager references are
     cleared and bridge pairs lacking a parent are dropped.  Returns the accepted
     tables and one reject row per rejected key with the number of distinct rows.
+
+    ``persist(name, df) -> df``, when given, writes each accepted table as soon as
+    it is judged, so children join the written parents instead of recomputing them.
     """
     employees_cleaned = manager_reference_cleanup(tables["employees"])
     prepared = dict(tables)
@@ -98,6 +101,9 @@ def integrity_split(tables: Mapping[str, DataFrame]) -> IntegrityResult:
     rejects = []
     for spec in INTEGRITY_SPECS:
         ok, rejected = _split_table(spec, prepared[spec.name], accepted)
+        if persist is not None:
+            ok = persist(spec.name, ok)
+            rejected = persist(f"rejects_{spec.name}", rejected)
         accepted[spec.name] = ok
         rejects.append(rejected)
     for name, df in tables.items():

@@ -49,13 +49,18 @@ class MergedWarehouse:
     batches: list[BatchResult] = field(default_factory=list)
 
 
-def integrity_layer(raw: Mapping[str, DataFrame]) -> IntegrityResult:
+def integrity_layer(raw: Mapping[str, DataFrame], persist=None) -> IntegrityResult:
     """The integrity split of delivery batch 1."""
-    return integrity_split(first_batch_view(raw, 1))
+    return integrity_split(first_batch_view(raw, 1), persist)
 
 
-def build_star(accepted: Mapping[str, DataFrame], load_date: dt.date = LOAD_DATE) -> Star:
-    """Six dimensions and the fact table from the accepted integrity layer."""
+def build_star(accepted: Mapping[str, DataFrame], load_date: dt.date = LOAD_DATE,
+               persist=None) -> Star:
+    """Six dimensions and the fact table from the accepted integrity layer.
+
+    ``persist(name, df) -> df``, when given, writes each dimension before the facts
+    are built from it.
+    """
     dims = {
         "dim_date": dims_ops.dim_date(accepted["order_headers"]),
         "dim_customer": dims_ops.dim_customer_initial(accepted["customers"], load_date),
@@ -65,16 +70,28 @@ def build_star(accepted: Mapping[str, DataFrame], load_date: dt.date = LOAD_DATE
         "dim_geography": dims_ops.dim_geography(accepted),
         "dim_shipper": dims_ops.dim_shipper(accepted["shippers"]),
     }
+    if persist is not None:
+        dims = {name: persist(name, df) for name, df in dims.items()}
     facts = fact_sales(accepted["order_details"], accepted["order_headers"], dims)
+    if persist is not None:
+        facts = persist("fact_sales", facts)
     return Star(dims, facts)
 
 
 def merge_batch(star: Star, raw: Mapping[str, DataFrame], batch_no: int,
-                as_of: dt.date) -> tuple[Star, BatchResult]:
-    """Apply one delta batch: customer history first, then fact updates and inserts."""
+                as_of: dt.date, persist=None) -> tuple[Star, BatchResult]:
+    """Apply one delta batch: customer history first, then fact updates and inserts.
+
+    With ``persist``, the new customer dimension is written before the facts use it.
+    """
     delta = delta_customers(raw["customers"], batch_no)
     top = star.dims["dim_customer"].agg(F.max("customer_sk")).first()[0] or 0
     customers = apply_customer_batch(star.dims["dim_customer"], delta, as_of, int(top))
+    if persist is not None:
+        customers.new_versions = persist(f"batch_{batch_no}/customer_versions_added",
+                                         customers.new_versions)
+        customers.dim_customer = persist(f"batch_{batch_no}/dim_customer",
+                                         customers.dim_customer)
     dims = dict(star.dims)
     dims["dim_customer"] = customers.dim_customer
     lookup_dims = dict(dims)
@@ -90,35 +107,33 @@ def merge_batches(star: Star, raw: Mapping[str, DataFrame],
     """Apply the delta batches in order.  With a store, each batch's dimension and
     facts are written (new folders beside the old) before the next batch starts."""
     merged = MergedWarehouse(star)
+    persist = store.put if store is not None else None
     for batch_no in sorted(as_of):
-        star, result = merge_batch(star, raw, batch_no, as_of[batch_no])
+        star, result = merge_batch(star, raw, batch_no, as_of[batch_no], persist)
         if store is not None:
-            dim_customer = store.put(f"batch_{batch_no}/dim_customer", star.dims["dim_customer"])
             facts = store.put(f"batch_{batch_no}/fact_sales", star.facts)
-            result.customers.new_versions = store.put(f"batch_{batch_no}/customer_versions_added",
-                                                      result.customers.new_versions)
             result.facts.updated = store.put(f"batch_{batch_no}/facts_updated",
                                              result.facts.updated)
             result.facts.inserted = store.put(f"batch_{batch_no}/facts_inserted",
                                               result.facts.inserted)
             result.facts.rejects = store.put(f"batch_{batch_no}/line_rejects",
                                              result.facts.rejects)
-            dims = dict(star.dims)
-            dims["dim_customer"] = dim_customer
-            star = Star(dims, facts)
+            star = Star(star.dims, facts)
         merged.star = star
         merged.batches.append(result)
     return merged
 
 
-def materialize_star(star: Star, store) -> Star:
-    dims = {name: store.put(f"initial/{name}", df) for name, df in star.dims.items()}
-    facts = store.put("initial/fact_sales", star.facts)
-    return Star(dims, facts)
+def stored_star(accepted: Mapping[str, DataFrame], store, load_date: dt.date = LOAD_DATE) -> Star:
+    """Build and write the star schema, each table once, under ``initial/``."""
+    return build_star(accepted, load_date, lambda name, df: store.put(f"initial/{name}", df))
 
 
-def materialize_integrity(result: IntegrityResult, store) -> IntegrityResult:
-    accepted = {name: store.put(f"integrity/{name}", df) for name, df in result.accepted.items()}
-    rejects = store.put("integrity/rejects", result.rejects)
+def stored_integrity(raw: Mapping[str, DataFrame], store) -> IntegrityResult:
+    """Split batch 1 and write accepted and rejected rows under ``integrity/``."""
+    result = integrity_layer(raw, lambda name, df: store.put(f"integrity/{name}", df))
+    accepted = dict(result.accepted)
+    for name in ("country_facts",):
+        accepted[name] = store.put(f"integrity/{name}", accepted[name])
     cleaned = store.put("integrity/employees_cleaned", result.employees_cleaned)
-    return IntegrityResult(Tables(accepted), rejects, cleaned)
+    return IntegrityResult(Tables(accepted), result.rejects, cleaned)
