@@ -353,3 +353,115 @@ def entity_metrics(spark: SparkSession, root: str) -> DataFrame:
     s = wh.merged.star
     rows = row_count_metrics({**s.dims, "fact_sales": s.facts})
     return rows.unionByName(merge_counts(wh.merged))
+
+
+# --- repairs -------------------------------------------------------------------------
+
+def _repair_input(spark: SparkSession, root: str):
+    from starmart.plans.remediation_run import history_for_repair, remediation_input
+    raw = raw_tables(spark, root)
+    wh = warehouse(spark, root)
+    history = wh.store.put("remediation_input/dim_customer",
+                           history_for_repair(wh.initial.dims["dim_customer"], raw))
+    return raw, remediation_input(raw, history)
+
+
+_REPAIRED: dict[tuple[str, str], object] = {}
+
+
+def _repair_run(spark: SparkSession, root: str):
+    from starmart.plans.remediation_run import run_repairs
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _REPAIRED:
+        _, inp = _repair_input(spark, root)
+        _REPAIRED[key] = run_repairs(inp, warehouse(spark, root).store)
+    return _REPAIRED[key]
+
+
+def scd2_repair_dates(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators.remediation import scd2_repair_dates as repair
+    _, inp = _repair_input(spark, root)
+    return repair(inp.dim_customer)[1]
+
+
+def fill_delta_region(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    _, inp = _repair_input(spark, root)
+    return rem.fill_delta_region_view(rem.fill_delta_region(inp.delta_customers))
+
+
+def inherit_shipping(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    _, inp = _repair_input(spark, root)
+    filled = rem.fill_delta_region(inp.delta_customers)
+    return rem.inherit_shipping_view(rem.inherit_shipping(inp.delta_headers, filled))
+
+
+def region_cascade(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    raw = raw_tables(spark, root)
+    return rem.region_cascade(raw["customers"].filter(F.col("batch_no") == 1),
+                              raw["country_facts"]).drop("old_region")
+
+
+def fill_party_region(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    raw = raw_tables(spark, root)
+    return rem.fill_party_region(raw["suppliers"], raw["employees"]).select(
+        "entity", "party_id", "country", "new_region")
+
+
+def propagate_ship_region(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    raw = raw_tables(spark, root)
+    customers = raw["customers"].filter(F.col("batch_no") == 1).drop("batch_no")
+    cascade = rem.region_cascade(customers, raw["country_facts"])
+    return rem.propagate_ship_region(raw["order_headers"].filter(F.col("batch_no") == 1),
+                                     customers, cascade)
+
+
+def country_alias_table(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    return rem.country_alias_table(raw_tables(spark, root)["country_facts"])
+
+
+def fill_fax(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    raw = raw_tables(spark, root)
+    return rem.fill_fax(raw["suppliers"], raw["customers"].filter(F.col("batch_no") == 1)).select(
+        "entity", "party_key", "country", "new_fax", "synthetic")
+
+
+def fill_homepage(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    return rem.fill_homepage(raw_tables(spark, root)["suppliers"]).select(
+        "supplier_id", "slug", "home_page", "synthetic")
+
+
+def impute_min_wage(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import remediation as rem
+    return rem.impute_min_wage(raw_tables(spark, root)["country_facts"]).select(
+        "country", "gdp", "minimum_wage")
+
+
+def remediation_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.remediation_run import diagnostics
+    _, inp = _repair_input(spark, root)
+    return diagnostics(inp)
+
+
+def remediation_verify(spark: SparkSession, root: str) -> DataFrame:
+    return _repair_run(spark, root).verify
+
+
+def remediation_report(spark: SparkSession, root: str) -> DataFrame:
+    return _repair_run(spark, root).report
+
+
+def remediation_audit(spark: SparkSession, root: str) -> DataFrame:
+    return _repair_run(spark, root).audit
+
+
+def delta_remediation_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole repair run; returns its audit trail (repaired tables are written)."""
+    return _repair_run(spark, root).audit
