@@ -465,3 +465,37 @@ def remediation_audit(spark: SparkSession, root: str) -> DataFrame:
 def delta_remediation_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole repair run; returns its audit trail (repaired tables are written)."""
     return _repair_run(spark, root).audit
+
+
+# --- analyses ------------------------------------------------------------------------
+
+def approx_distinct_customers_quarter(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators.analytics import approx_distinct_customers
+    return approx_distinct_customers(raw_tables(spark, root)["order_headers"])
+
+
+def freight_quantiles_by_shipper(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators.analytics import freight_quantiles
+    return freight_quantiles(raw_tables(spark, root)["order_headers"])
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators.analytics import heavy_hitters
+    return heavy_hitters(raw_tables(spark, root)["order_details"])
+
+
+def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators import analytics
+    return analytics.late_order_arrivals(raw_tables(spark, root)["order_headers"])
+
+
+def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators.analytics import reporting_chain
+    return reporting_chain(raw_tables(spark, root)["employees"])
+
+
+def late_shipment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on orders first delivered in batch 1; score orders first delivered in batch 3."""
+    from starmart.operators.analytics import score_lateness, train_lateness_model
+    headers = raw_tables(spark, root)["order_headers"]
+    return score_lateness(headers, train_lateness_model(headers), 3)
