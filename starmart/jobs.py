@@ -499,3 +499,41 @@ def late_shipment_model(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators.analytics import score_lateness, train_lateness_model
     headers = raw_tables(spark, root)["order_headers"]
     return score_lateness(headers, train_lateness_model(headers), 3)
+
+
+# --- mart, census and whole runs -----------------------------------------------------
+
+def _published(spark: SparkSession, root: str) -> LoadedWarehouse:
+    wh = warehouse(spark, root)
+    if not wh.store.finished("products/monthly_sales"):
+        publish_products(spark, wh.store, wh.merged.star)
+    return wh
+
+
+def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue after the load, merge and publish registrations: one row per entity."""
+    from starmart.operators.mart import catalog_view
+    wh = _published(spark, root)
+    return catalog_view(wh.store.get("mart/catalog_registrations"))
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.operators.mart import run_log as runs
+    return runs(_published(spark, root).store.get("mart/run_events"))
+
+
+def indicator_log(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse(spark, root).store.get("mart/indicators")
+
+
+def layer_census(spark: SparkSession, root: str) -> DataFrame:
+    from starmart.plans.full_run import census
+    return census(_published(spark, root), raw_tables(spark, root))
+
+
+def full_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every stage in a fresh folder; returns that run's log (one row per process)."""
+    from starmart.operators.mart import run_log as runs
+    from starmart.plans.full_run import run_full
+    loaded = run_full(spark, raw_tables(spark, root), new_workspace(spark, "full-run"))
+    return runs(loaded.store.get("mart/run_events"))

@@ -79,3 +79,37 @@ def catalog_view(registrations_log: DataFrame) -> DataFrame:
         F.col("created_at").desc(), F.col("seq").desc()))
     return (registrations_log.withColumn("_r", latest).filter(F.col("_r") == 1)
             .select("entity", "description", "layer", "created_at", "created_by"))
+
+
+def layer_census(tables: Mapping[tuple[str, str], DataFrame | None],
+                 fact_tables: Sequence[str] = ("fact_sales",)) -> DataFrame:
+    """Rows per table and layer: a missing table fails, an empty one warns, an empty
+    fact table fails.  Adds one total row per layer."""
+    spark = None
+    parts = []
+    missing = []
+    for (layer, name), df in tables.items():
+        if df is None:
+            missing.append((layer, name))
+            continue
+        spark = df.sparkSession
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+                             F.col("rows").cast("bigint").alias("rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    if missing:
+        out = out.unionByName(spark.createDataFrame(
+            [(layer, name, None) for layer, name in missing],
+            "layer string, table_name string, rows bigint"))
+    status = (F.when(F.col("rows").isNull(), "FAIL")
+              .when((F.col("rows") == 0) & F.col("table_name").isin(list(fact_tables)), "FAIL")
+              .when(F.col("rows") == 0, "WARNING").otherwise("PASS"))
+    per_table = out.withColumn("status", status)
+    per_layer = per_table.groupBy("layer").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.when(F.count_if(F.col("status") == "FAIL") > 0, "FAIL")
+        .when(F.count_if(F.col("status") == "WARNING") > 0, "WARNING").otherwise("PASS")
+        .alias("status")).withColumn("table_name", F.lit("*"))
+    return per_table.unionByName(per_layer)
