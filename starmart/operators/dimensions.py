@@ -8,10 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key
+from starmart.functions.dates import date_key, parse_text_timestamp
 from starmart.functions.geo import standardize_country
 from starmart.operators.keys import assign_surrogate_keys
-from starmart.sources.conform import conform_country_facts, conform_employees, conform_order_headers
+from starmart.sources.conform import conform_country_facts, conform_employees
 
 # Calendar labels, in Spanish as the published reports show them.
 MONTH_NAMES = ("Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
@@ -32,7 +32,7 @@ def dim_date(order_headers: DataFrame, fallback: dt.date = dt.date(2024, 1, 1))
     calendar is the single fallback day.  The span comes from one global
     min/max, and the days are generated from it (at most 10,000 rows).
     """
-    dates = conform_order_headers(order_headers).select(F.to_date("order_date").alias("d"))
+    dates = order_headers.select(F.to_date(parse_text_timestamp("order_date")).alias("d"))
     bounds = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     lo = F.coalesce(F.col("lo"), F.lit(fallback))
     hi = F.coalesce(F.col("hi"), F.lit(fallback))
