@@ -17,22 +17,12 @@ def _col(c: Column | str) -> Column:
 def parse_text_timestamp(c: Column | str) -> Column:
     """Text date to timestamp_ntz; NULL for NULL, empty, other shapes or impossible days.
 
-    The parts are cut out by pattern and assembled with try_make_timestamp_ntz, so
-    the result does not depend on the session time zone and bad days such as
-    2021-02-30 give NULL instead of an error.
+    The shape is checked by pattern; a try_cast then reads the value, so an
+    impossible day such as 2021-02-30 gives NULL instead of an error, and the
+    result does not depend on the session time zone.
     """
     s = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TEXT_DATE_PATTERN, i)
-
-    has_time = part(4) != F.lit("")
-    hour = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(7).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
-    built = F.call_function("try_make_timestamp_ntz", part(1).cast("int"), part(2).cast("int"),
-                            part(3).cast("int"), hour, minute, second)
-    return F.when(s.rlike(TEXT_DATE_PATTERN) & (second < F.lit(60)), built)
+    return F.when(s.rlike(TEXT_DATE_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def date_key(c: Column | str) -> Column:

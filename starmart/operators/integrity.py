@@ -71,12 +71,18 @@ def _split_table(spec: TableSpec, df: DataFrame, accepted: Mapping[str, DataFram
         reason = reason.when(F.col(ref.column).isNotNull() & F.col(flag).isNull(),
                              F.lit(f"orphan:{ref.column}"))
         flags.append(flag)
-    judged = rows.withColumn("_reason", reason)
-    ok = judged.filter(F.col("_reason").isNull()).drop("_reason", "_key_rows", *flags)
-    rejected = (judged.filter(F.col("_reason").isNotNull())
-                .groupBy(F.lit(spec.name).alias("table_name"), key_text(*spec.key).alias("row_key"))
-                .agg(F.min("_reason").alias("reason"), F.count(F.lit(1)).alias("rows")))
-    return ok, rejected
+    judged = rows.withColumn("_reason", reason).drop("_key_rows", *flags)
+    return judged
+
+
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("_reason").isNull()).drop("_reason")
+
+
+def _rejected(spec: TableSpec, judged: DataFrame) -> DataFrame:
+    return (judged.filter(F.col("_reason").isNotNull())
+            .groupBy(F.lit(spec.name).alias("table_name"), key_text(*spec.key).alias("row_key"))
+            .agg(F.min("_reason").alias("reason"), F.count(F.lit(1)).alias("rows")))
 
 
 def integrity_split(tables: Mapping[str, DataFrame], persist=None) -> IntegrityResult:
@@ -89,8 +95,9 @@ def integrity_split(tables: Mapping[str, DataFrame], persist=None) -> IntegrityR
     cleared and bridge pairs lacking a parent are dropped.  Returns the accepted
     tables and one reject row per rejected key with the number of distinct rows.
 
-    ``persist(name, df) -> df``, when given, writes each accepted table as soon as
-    it is judged, so children join the written parents instead of recomputing them.
+    ``persist(name, df) -> df``, when given, writes each judged table (rows with
+    their reject reason) as soon as it is judged; accepted and rejected rows are
+    read from it, so children join the written parents instead of recomputing them.
     """
     employees_cleaned = manager_reference_cleanup(tables["employees"])
     prepared = dict(tables)
@@ -100,12 +107,11 @@ def integrity_split(tables: Mapping[str, DataFrame], persist=None) -> IntegrityR
     accepted: dict[str, DataFrame] = {}
     rejects = []
     for spec in INTEGRITY_SPECS:
-        ok, rejected = _split_table(spec, prepared[spec.name], accepted)
+        judged = _split_table(spec, prepared[spec.name], accepted)
         if persist is not None:
-            ok = persist(spec.name, ok)
-            rejected = persist(f"rejects_{spec.name}", rejected)
-        accepted[spec.name] = ok
-        rejects.append(rejected)
+            judged = persist(f"judged_{spec.name}", judged)
+        accepted[spec.name] = _accepted(judged)
+        rejects.append(_rejected(spec, judged))
     for name, df in tables.items():
         if name not in accepted:
             accepted[name] = df

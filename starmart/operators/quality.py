@@ -82,9 +82,14 @@ def _lit_or_col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
-def result(check, entity, status, severity, failed, total, value, details=None) -> Column:
-    """One check result as a struct (all arguments may be columns or literals)."""
+def result(check, entity, status, severity, failed, total, value, details=None,
+           keep=True) -> Column:
+    """One check result as a struct (all arguments may be columns or literals).
+
+    ``keep`` may be a condition; results where it is false are dropped.
+    """
     return F.struct(
+        _lit_or_col(keep).alias("_keep"),
         _lit_or_col(check).cast("string").alias("check"),
         _lit_or_col(entity).cast("string").alias("entity"),
         _lit_or_col(status).cast("string").alias("status"),
@@ -96,7 +101,41 @@ def result(check, entity, status, severity, failed, total, value, details=None)
 
 
 def explode_results(row: DataFrame, structs: Sequence[Column]) -> DataFrame:
-    return row.select(F.inline(F.array(*structs)))
+    return (row.select(F.inline(F.array(*structs))).filter(F.col("_keep"))
+            .drop("_keep"))
+
+
+class Fused:
+    """Checks of several tables planned together: each table gets one ``agg`` holding
+    every count its checks need, then one row per result.  A suite therefore scans
+    each of its tables once, however many checks it runs."""
+
+    def __init__(self):
+        self._frames: dict[str, DataFrame] = {}
+        self._aggs: dict[str, list[Column]] = {}
+        self._results: dict[str, list[Column]] = {}
+        self._extra: list[DataFrame] = []
+        self._n = 0
+
+    def name(self, stem: str) -> str:
+        self._n += 1
+        return f"_{stem}_{self._n}"
+
+    def add(self, key: str, df: DataFrame, aggs: Sequence[Column], results: Sequence[Column]) -> None:
+        if key not in self._frames:
+            self._frames[key] = df
+            self._aggs[key] = []
+            self._results[key] = []
+        self._aggs[key].extend(aggs)
+        self._results[key].extend(results)
+
+    def add_frame(self, df: DataFrame) -> None:
+        self._extra.append(df)
+
+    def frame(self) -> DataFrame:
+        parts = [explode_results(self._frames[k].agg(*self._aggs[k]), self._results[k])
+                 for k in self._frames]
+        return union_all(parts + self._extra)
 
 
 def grade_any(failed: Column, fail_status="FAIL", fail_severity="HIGH"):
@@ -125,36 +164,46 @@ def pct(part: Column, whole: Column) -> Column:
 # --- single checks -----------------------------------------------------------------
 
 
-def check_row_count(tables: Mapping[str, DataFrame], minimum: int = 1) -> DataFrame:
-    parts = []
+def plan_row_count(fz: Fused, tables: Mapping[str, DataFrame], minimum: int = 1) -> None:
     for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).alias("n"))
-        ok = F.col("n") >= minimum
-        parts.append(explode_results(row, [result(
+        n = fz.name("rows")
+        c = F.col(n)
+        ok = c >= minimum
+        fz.add(name, df, [F.count(F.lit(1)).alias(n)], [result(
             "row_count", name, F.when(ok, "PASS").otherwise("FAIL"),
-            F.when(ok, "LOW").otherwise("HIGH"), 0, F.col("n"), F.col("n"),
-            F.concat(F.lit(f"minimum {minimum}, found "), F.col("n").cast("string")))]))
-    return union_all(parts)
+            F.when(ok, "LOW").otherwise("HIGH"), 0, c, c,
+            F.concat(F.lit(f"minimum {minimum}, found "), c.cast("string")))])
 
 
-def check_not_null(tables: Mapping[str, DataFrame],
-                   columns: Mapping[str, Sequence[str]] = NOT_NULL_COLUMNS) -> DataFrame:
-    parts = []
+def check_row_count(tables: Mapping[str, DataFrame], minimum: int = 1) -> DataFrame:
+    fz = Fused()
+    plan_row_count(fz, tables, minimum)
+    return fz.frame()
+
+
+def plan_not_null(fz: Fused, tables: Mapping[str, DataFrame],
+                  columns: Mapping[str, Sequence[str]] = NOT_NULL_COLUMNS) -> None:
     for name, cols in columns.items():
         if name not in tables:
             continue
-        aggs = [F.count(F.lit(1)).alias("_n")] + [
-            F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols]
-        row = tables[name].agg(*aggs)
-        structs = []
+        n = fz.name("rows")
+        aggs, structs = [F.count(F.lit(1)).alias(n)], []
         for c in cols:
-            failed = F.col(f"_null_{c}")
+            f = fz.name("null")
+            aggs.append(F.count_if(F.col(c).isNull()).alias(f))
+            failed = F.col(f)
             status, severity = grade_any(failed)
             structs.append(result("not_null", f"{name}.{c}", status, severity, failed,
-                                  F.col("_n"), pct(failed, F.col("_n")),
+                                  F.col(n), pct(failed, F.col(n)),
                                   F.concat(failed.cast("string"), F.lit(" NULL values"))))
-        parts.append(explode_results(row, structs))
-    return union_all(parts)
+        fz.add(name, tables[name], aggs, structs)
+
+
+def check_not_null(tables: Mapping[str, DataFrame],
+                   columns: Mapping[str, Sequence[str]] = NOT_NULL_COLUMNS) -> DataFrame:
+    fz = Fused()
+    plan_not_null(fz, tables, columns)
+    return fz.frame()
 
 
 def check_referential(tables: Mapping[str, DataFrame],
@@ -185,8 +234,10 @@ def check_referential(tables: Mapping[str, DataFrame],
 RANGE_RULES = (("unit_price", 0, None), ("quantity", 1, 1000), ("discount", 0, 1))
 
 
-def check_range(order_details: DataFrame, rules=RANGE_RULES) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_n")]
+def plan_range(fz: Fused, order_details: DataFrame, rules=RANGE_RULES,
+               key: str = "order_details") -> None:
+    n = fz.name("rows")
+    aggs, structs = [F.count(F.lit(1)).alias(n)], []
     for column, lo, hi in rules:
         c = F.col(column)
         outside = F.lit(False)
@@ -194,42 +245,53 @@ def check_range(order_details: DataFrame, rules=RANGE_RULES) -> DataFrame:
             outside = outside | (c < lo)
         if hi is not None:
             outside = outside | (c > hi)
-        aggs.append(F.count_if(c.isNotNull() & outside).alias(f"_out_{column}"))
-    row = order_details.agg(*aggs)
-    structs = []
-    for column, lo, hi in rules:
-        failed = F.col(f"_out_{column}")
+        f = fz.name("out")
+        aggs.append(F.count_if(c.isNotNull() & outside).alias(f))
+        failed = F.col(f)
         status, severity = grade_any(failed, "FAIL", "MEDIUM")
         structs.append(result("range", f"order_details.{column}", status, severity, failed,
-                              F.col("_n"), failed, f"bounds [{lo}, {hi}]"))
-    return explode_results(row, structs)
+                              F.col(n), failed, f"bounds [{lo}, {hi}]"))
+    fz.add(key, order_details, aggs, structs)
 
 
-def check_completeness(tables: Mapping[str, DataFrame],
-                       fields: Mapping[str, Sequence[str]] = COMPLETENESS_FIELDS) -> DataFrame:
-    parts = []
+def check_range(order_details: DataFrame, rules=RANGE_RULES) -> DataFrame:
+    fz = Fused()
+    plan_range(fz, order_details, rules)
+    return fz.frame()
+
+
+def plan_completeness(fz: Fused, tables: Mapping[str, DataFrame],
+                      fields: Mapping[str, Sequence[str]] = COMPLETENESS_FIELDS) -> None:
     for name, cols in fields.items():
         if name not in tables:
             continue
         df = tables[name]
         types = dict(df.dtypes)
-        aggs = [F.count(F.lit(1)).alias("_n")]
+        rows = fz.name("rows")
+        aggs = [F.count(F.lit(1)).alias(rows)]
+        miss = []
         for c in cols:
             missing = is_blank(c) if types[c] == "string" else F.col(c).isNull()
-            aggs.append(F.count_if(missing).alias(f"_miss_{c}"))
-        row = df.agg(*aggs)
-        n = F.col("_n")
-        missing_total = sum((F.col(f"_miss_{c}") for c in cols), F.lit(0))
-        score = sum((F.lit(100.0) * (n - F.col(f"_miss_{c}")) / n for c in cols),
-                    F.lit(0.0)) / F.lit(len(cols))
+            m = fz.name("miss")
+            aggs.append(F.count_if(missing).alias(m))
+            miss.append(F.col(m))
+        n = F.col(rows)
+        missing_total = sum(miss, F.lit(0))
+        score = sum((F.lit(100.0) * (n - m) / n for m in miss), F.lit(0.0)) / F.lit(len(cols))
         score = F.when(n > 0, score).otherwise(F.lit(0.0))
         status = (F.when(n == 0, "WARNING").when(score >= 95, "PASS")
                   .when(score >= 80, "WARNING").otherwise("FAIL"))
-        parts.append(explode_results(row, [result(
+        fz.add(name, df, aggs, [result(
             "completeness", name, status, severity_for(status), missing_total, n, score,
             F.concat(F.lit("fields: " + ", ".join(cols) + "; missing cells "),
-                     missing_total.cast("string")))]))
-    return union_all(parts)
+                     missing_total.cast("string")))])
+
+
+def check_completeness(tables: Mapping[str, DataFrame],
+                       fields: Mapping[str, Sequence[str]] = COMPLETENESS_FIELDS) -> DataFrame:
+    fz = Fused()
+    plan_completeness(fz, tables, fields)
+    return fz.frame()
 
 
 def _samples(values: Column, failing: Column) -> Column:
@@ -239,34 +301,31 @@ def _samples(values: Column, failing: Column) -> Column:
         F.min(v), F.max(v), F.min_by(v, F.when(failing, F.xxhash64(values)))))))
 
 
+def plan_format(fz: Fused, tables: Mapping[str, DataFrame],
+                pairs: Sequence[tuple[str, str, str]]) -> None:
+    for table, column, pattern in pairs:
+        c = F.col(column)
+        tested_expr = ~is_blank(c)
+        bad = tested_expr & ~c.rlike("(?U)" + FORMAT_PATTERNS[pattern])
+        t, f, smp = fz.name("tested"), fz.name("bad"), fz.name("samples")
+        tested, failed = F.col(t), F.col(f)
+        value = pct(failed, tested)
+        status = (F.when(tested == 0, "WARNING").when(failed == 0, "PASS")
+                  .when(value < 5, "WARNING").otherwise("FAIL"))
+        severity = F.when(tested == 0, "LOW").otherwise(severity_for(status))
+        fz.add(table, tables[table],
+               [F.count_if(tested_expr).alias(t), F.count_if(bad).alias(f),
+                _samples(c, bad).alias(smp)],
+               [result("format", f"{table}.{column}", status, severity, failed, tested, value,
+                       F.concat(F.lit(f"pattern {pattern}; samples: "), F.col(smp)))])
+
+
 def check_format(tables: Mapping[str, DataFrame],
                  pairs: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Grade (table, column, pattern name) pairs; blank values are skipped."""
-    parts = []
-    by_table: dict[str, list] = {}
-    for table, column, pattern in pairs:
-        by_table.setdefault(table, []).append((column, pattern))
-    for table, cols in by_table.items():
-        aggs = []
-        for column, pattern in cols:
-            c = F.col(column)
-            tested = ~is_blank(c)
-            bad = tested & ~c.rlike("(?U)" + FORMAT_PATTERNS[pattern])
-            aggs += [F.count_if(tested).alias(f"_t_{column}"), F.count_if(bad).alias(f"_f_{column}"),
-                     _samples(c, bad).alias(f"_s_{column}")]
-        row = tables[table].agg(*aggs)
-        structs = []
-        for column, pattern in cols:
-            tested, failed = F.col(f"_t_{column}"), F.col(f"_f_{column}")
-            value = pct(failed, tested)
-            status = (F.when(tested == 0, "WARNING").when(failed == 0, "PASS")
-                      .when(value < 5, "WARNING").otherwise("FAIL"))
-            severity = (F.when(tested == 0, "LOW").otherwise(severity_for(status)))
-            structs.append(result("format", f"{table}.{column}", status, severity, failed, tested,
-                                  value, F.concat(F.lit(f"pattern {pattern}; samples: "),
-                                                  F.col(f"_s_{column}"))))
-        parts.append(explode_results(row, structs))
-    return union_all(parts)
+    fz = Fused()
+    plan_format(fz, tables, pairs)
+    return fz.frame()
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -333,7 +392,7 @@ def check_cross_field(order_headers: DataFrame) -> DataFrame:
     return per_batch.select(result(
         "cross_field", F.concat(F.lit("order_headers:batch_"), F.col("batch_no").cast("string")),
         status, severity, failed, F.col("_t"), failed,
-        F.lit("rule shipped_date >= order_date")).alias("r")).select("r.*")
+        F.lit("rule shipped_date >= order_date")).alias("r")).select("r.*").drop("_keep")
 
 
 def _top_values(df: DataFrame, column: str, failing: Column, k: int) -> DataFrame:
@@ -378,36 +437,38 @@ def check_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    parts = []
+def plan_null_profile(fz: Fused, tables: Mapping[str, DataFrame]) -> None:
+    """NULL shares of every column; the per-column counts are unpivoted and graded
+    by one expression, so wide tables stay cheap to plan."""
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_n")] + [
-            F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(df.columns)]
-        row = df.agg(*aggs)
-        structs = []
-        for i, c in enumerate(df.columns):
-            failed = F.col(f"_null_{i}")
-            value = pct(failed, F.col("_n"))
-            status = F.when(value < 15, "WARNING").otherwise("FAIL")
-            structs.append(result("null_profile", f"{name}.{c}", status, severity_for(status),
-                                  failed, F.col("_n"), value, "NULL share"))
-        parts.append(explode_results(row, structs).filter(F.col("failed_rows") > 0))
-    return union_all(parts)
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                        *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+        long = counts.unpivot(["_rows"], list(df.columns), "column", "failed")
+        failed, n = F.col("failed"), F.col("_rows")
+        value = pct(failed, n)
+        status = F.when(value < 15, "WARNING").otherwise("FAIL")
+        fz.add_frame(long.filter(failed > 0).select(result(
+            "null_profile", F.concat(F.lit(f"{name}."), F.col("column")), status,
+            severity_for(status), failed, n, value, "NULL share").alias("r"))
+            .select("r.*").drop("_keep"))
 
 
-def check_blank_rate(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Blank shares of customer region and the order shipping columns, each with a
-    business-impact row."""
-    parts = []
+def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    fz = Fused()
+    plan_null_profile(fz, tables)
+    return fz.frame()
+
+
+def plan_blank_rate(fz: Fused, customers: DataFrame, order_headers: DataFrame) -> None:
     for table, df, cols in (("customers", customers, ("region",)),
                             ("order_headers", order_headers,
                              ("ship_region", "ship_postal_code", "shipped_date"))):
-        aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(is_blank(c)).alias(f"_b_{c}")
-                                                  for c in cols]
-        row = df.agg(*aggs)
-        structs = []
+        rows = fz.name("rows")
+        aggs, structs = [F.count(F.lit(1)).alias(rows)], []
         for c in cols:
-            failed, n = F.col(f"_b_{c}"), F.col("_n")
+            b = fz.name("blank")
+            aggs.append(F.count_if(is_blank(c)).alias(b))
+            failed, n = F.col(b), F.col(rows)
             value = pct(failed, n)
             status = (F.when(failed == 0, "PASS").when(value < 10, "WARNING").otherwise("FAIL"))
             structs.append(result("blank_rate", f"{table}.{c}", status, severity_for(status),
@@ -420,31 +481,44 @@ def check_blank_rate(customers: DataFrame, order_headers: DataFrame) -> DataFram
                 impact_sev = F.when(value < 50, "MEDIUM").otherwise("HIGH")
             structs.append(result("business_impact", f"{table}.{c}", impact, impact_sev, failed,
                                   n, value, "business impact of blanks"))
-        parts.append(explode_results(row, structs))
-    return union_all(parts)
+        fz.add(table, df, aggs, structs)
+
+
+def check_blank_rate(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Blank shares of customer region and the order shipping columns, each with a
+    business-impact row."""
+    fz = Fused()
+    plan_blank_rate(fz, customers, order_headers)
+    return fz.frame()
+
+
+def plan_value_rules(fz: Fused, order_details: DataFrame, products: DataFrame,
+                     order_headers: DataFrame) -> None:
+    specs = (("order_details", order_details, (
+                ("order_details.unit_price<0", F.col("unit_price") < 0, "FAIL", "HIGH"),
+                ("order_details.quantity<=0", F.col("quantity") <= 0, "WARNING", "MEDIUM"))),
+             ("products", products, (
+                ("products.unit_price_null", F.col("unit_price").isNull(), "WARNING", "MEDIUM"),)),
+             ("order_headers", order_headers, (
+                ("order_headers.order_date_null", parse_text_timestamp("order_date").isNull(),
+                 "FAIL", "CRITICAL"),)))
+    for table, df, rules in specs:
+        rows = fz.name("rows")
+        aggs, structs = [F.count(F.lit(1)).alias(rows)], []
+        for entity, predicate, fail_status, fail_sev in rules:
+            f = fz.name("rule")
+            aggs.append(F.count_if(predicate).alias(f))
+            status, severity = grade_any(F.col(f), fail_status, fail_sev)
+            structs.append(result("value_rule", entity, status, severity, F.col(f), F.col(rows),
+                                  F.col(f), "offending rows"))
+        fz.add(table, df, aggs, structs)
 
 
 def check_value_rules(order_details: DataFrame, products: DataFrame,
                       order_headers: DataFrame) -> DataFrame:
-    lines = order_details.agg(F.count(F.lit(1)).alias("_n"),
-                              F.count_if(F.col("unit_price") < 0).alias("_neg"),
-                              F.count_if(F.col("quantity") <= 0).alias("_nonpos"))
-    prods = products.agg(F.count(F.lit(1)).alias("_n"),
-                         F.count_if(F.col("unit_price").isNull()).alias("_null"))
-    heads = order_headers.agg(F.count(F.lit(1)).alias("_n"),
-                              F.count_if(parse_text_timestamp("order_date").isNull()).alias("_null"))
-
-    def rule(row, entity, failed, fail_status, fail_sev):
-        status, severity = grade_any(F.col(failed), fail_status, fail_sev)
-        return explode_results(row, [result("value_rule", entity, status, severity, F.col(failed),
-                                            F.col("_n"), F.col(failed), "offending rows")])
-
-    return union_all([
-        rule(lines, "order_details.unit_price<0", "_neg", "FAIL", "HIGH"),
-        rule(lines, "order_details.quantity<=0", "_nonpos", "WARNING", "MEDIUM"),
-        rule(prods, "products.unit_price_null", "_null", "WARNING", "MEDIUM"),
-        rule(heads, "order_headers.order_date_null", "_null", "FAIL", "CRITICAL"),
-    ])
+    fz = Fused()
+    plan_value_rules(fz, order_details, products, order_headers)
+    return fz.frame()
 
 
 def count_reconcile(sources: Mapping[str, DataFrame], targets: Mapping[str, DataFrame],

@@ -17,33 +17,38 @@ DELTA_TABLES = ("customers", "order_headers", "order_details")
 
 
 def staging_suite(batch1: Mapping[str, DataFrame]) -> DataFrame:
-    """Advisory checks over batch-1 staging (batched tables already cut to batch 1)."""
+    """Advisory checks over batch-1 staging (batched tables already cut to batch 1).
+
+    Value rules, NULL profile, completeness and formats share one aggregate per
+    table; key uniqueness and date logic group on their own keys.
+    """
     profiled = {t: batch1[t] for t in ("customers", "order_headers", "order_details", "products",
                                        "suppliers", "employees")}
-    cross = q.check_cross_field(batch1["order_headers"].withColumn("batch_no", F.lit(1)))
-    return q.union_all([
-        q.check_value_rules(batch1["order_details"], batch1["products"], batch1["order_headers"]),
-        q.null_profile(profiled),
-        q.check_completeness({t: batch1[t] for t in ("customers", "order_headers", "suppliers",
-                                                      "employees", "products")}),
-        q.check_unique_key(profiled),
-        q.check_format(batch1, STAGING_FORMAT_PAIRS),
-        cross,
-    ])
+    fz = q.Fused()
+    q.plan_value_rules(fz, batch1["order_details"], batch1["products"], batch1["order_headers"])
+    q.plan_null_profile(fz, profiled)
+    q.plan_completeness(fz, {t: batch1[t] for t in ("customers", "order_headers", "suppliers",
+                                                     "employees", "products")})
+    q.plan_format(fz, batch1, STAGING_FORMAT_PAIRS)
+    fz.add_frame(q.check_unique_key(profiled))
+    fz.add_frame(q.check_cross_field(batch1["order_headers"].withColumn("batch_no", F.lit(1))))
+    return fz.frame()
 
 
 def delta_suite(raw: Mapping[str, DataFrame], batch_no: int) -> DataFrame:
-    """Advisory checks over one delta batch of customers, order headers and lines."""
+    """Advisory checks over one delta batch of customers, order headers and lines.
+
+    Row counts, completeness, blank rates and ranges share one aggregate per table."""
     rows = {t: raw[t].filter(F.col("batch_no") == F.lit(batch_no)) for t in DELTA_TABLES}
-    return q.union_all([
-        q.check_row_count(rows),
-        q.check_completeness(rows),
-        q.check_unique_key(rows),
-        q.check_blank_rate(rows["customers"], rows["order_headers"]),
-        q.check_cross_field(rows["order_headers"]).filter(
-            F.col("entity") == F.lit(f"order_headers:batch_{batch_no}")),
-        q.check_range(rows["order_details"]),
-    ])
+    fz = q.Fused()
+    q.plan_row_count(fz, rows)
+    q.plan_completeness(fz, rows)
+    q.plan_blank_rate(fz, rows["customers"], rows["order_headers"])
+    q.plan_range(fz, rows["order_details"])
+    fz.add_frame(q.check_unique_key(rows))
+    fz.add_frame(q.check_cross_field(rows["order_headers"]).filter(
+        F.col("entity") == F.lit(f"order_headers:batch_{batch_no}")))
+    return fz.frame()
 
 
 INTEGRITY_NOT_NULL = {

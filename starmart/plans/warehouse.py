@@ -132,8 +132,4 @@ def stored_star(accepted: Mapping[str, DataFrame], store, load_date: dt.date = L
 def stored_integrity(raw: Mapping[str, DataFrame], store) -> IntegrityResult:
     """Split batch 1 and write accepted and rejected rows under ``integrity/``."""
     result = integrity_layer(raw, lambda name, df: store.put(f"integrity/{name}", df))
-    accepted = dict(result.accepted)
-    for name in ("country_facts",):
-        accepted[name] = store.put(f"integrity/{name}", accepted[name])
-    cleaned = store.put("integrity/employees_cleaned", result.employees_cleaned)
-    return IntegrityResult(Tables(accepted), result.rejects, cleaned)
+    return result
