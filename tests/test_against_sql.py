@@ -5,7 +5,7 @@ import pytest
 
 from helpers import compare_with_sql
 from starmart import jobs
-from starmart.operators import products_sql, warehouse_sql
+from starmart.operators import products_sql, staging_sql, warehouse_sql
 
 CASES = [
     (jobs.fact_sales_job, warehouse_sql.FACT_SALES_SQL),
@@ -25,6 +25,21 @@ CASES = [
     (jobs.employee_performance, products_sql.EMPLOYEE_PERFORMANCE_SQL),
     (jobs.shipper_logistics, products_sql.SHIPPER_LOGISTICS_SQL),
     (jobs.top_products_by_units, products_sql.TOP_PRODUCTS_BY_UNITS_SQL),
+    (jobs.integrity_rejects, staging_sql.INTEGRITY_REJECTS_SQL),
+    (jobs.country_standardize, staging_sql.COUNTRY_STANDARDIZE_SQL),
+    (jobs.country_mismatch, staging_sql.COUNTRY_MISMATCH_SQL),
+    (jobs.conform_order_headers_job, staging_sql.CONFORM_ORDER_HEADERS_SQL),
+    (jobs.conform_country_facts_job, staging_sql.CONFORM_COUNTRY_FACTS_SQL),
+    (jobs.manager_reference_cleanup, staging_sql.MANAGER_REFERENCE_CLEANUP_SQL),
+    (jobs.territory_bridge_filter, staging_sql.TERRITORY_BRIDGE_FILTER_SQL),
+    (jobs.surrogate_keys, staging_sql.SURROGATE_KEYS_SQL),
+    (jobs.fill_party_region, staging_sql.FILL_PARTY_REGION_SQL),
+    (jobs.country_alias_table, staging_sql.COUNTRY_ALIAS_TABLE_SQL),
+    (jobs.fill_fax, staging_sql.FILL_FAX_SQL),
+    (jobs.impute_min_wage, staging_sql.IMPUTE_MIN_WAGE_SQL),
+    (jobs.region_cascade, staging_sql.REGION_CASCADE_SQL),
+    (jobs.late_order_arrivals, staging_sql.LATE_ORDER_ARRIVALS_SQL),
+    (jobs.heavy_hitter_products, staging_sql.HEAVY_HITTER_PRODUCTS_SQL),
 ]
 
 
