@@ -107,12 +107,14 @@ class FactMerge:
 
 
 def apply_fact_batch(facts: DataFrame, lines: DataFrame, headers: DataFrame,
-                     dims: Mapping[str, DataFrame], batch_no: int) -> FactMerge:
+                     dims: Mapping[str, DataFrame], batch_no: int, persist=None) -> FactMerge:
     """Update facts whose key has a delta line; insert lines that are not facts yet
     when header, current customer, product and calendar day are known; list the rest.
 
     ``dims['dim_customer']`` holds the versions current after this batch's customer
     changes.  An incoming value replaces the stored one even when NULL.
+    ``persist(name, df) -> df``, when given, writes the judged candidate lines once,
+    so inserts and rejects are read from one computation.
     """
     incoming = lines.select("order_id", "product_id",
                             F.col("unit_price").alias("_new_price"),
@@ -157,6 +159,8 @@ def apply_fact_batch(facts: DataFrame, lines: DataFrame, headers: DataFrame,
               .when(F.col("_prod_id").isNull(), F.lit("unknown_product"))
               .when(F.col("_cal_sk").isNull(), F.lit("date_outside_calendar")))
     judged = checked.withColumn("_reason", reason)
+    if persist is not None:
+        judged = persist("judged_lines", judged)
     rejects = judged.filter(F.col("_reason").isNotNull()).select(
         F.lit(batch_no).alias("batch_no"), "order_id", "product_id",
         F.col("_reason").alias("reason"))

@@ -98,7 +98,9 @@ def merge_batch(star: Star, raw: Mapping[str, DataFrame], batch_no: int,
     lookup_dims["dim_customer"] = customers.dim_customer.filter(F.col("is_current"))
     facts = apply_fact_batch(star.facts, delta_order_lines(raw["order_details"], batch_no),
                              delta_order_headers(raw["order_headers"], batch_no), lookup_dims,
-                             batch_no)
+                             batch_no,
+                             None if persist is None else
+                             (lambda name, df: persist(f"batch_{batch_no}/{name}", df)))
     return Star(dims, facts.facts), BatchResult(batch_no, customers, facts)
 
 
