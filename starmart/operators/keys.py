@@ -60,3 +60,39 @@ def greatest_per_key(df: DataFrame, key_cols: Sequence[str],
     return (df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key_cols])
             .agg(F.max(packed).alias("_best"))
             .select(*[F.col(f"_best.{c}").alias(c) for c in cols]))
+
+
+def rank_within(df: DataFrame, group_cols: Sequence[str], order_col: str, rank_col: str,
+                descending: bool = True, partitions: int | None = None) -> DataFrame:
+    """SQL ``rank()`` of ``order_col`` within each group (ties share a rank, gaps
+    follow), computed without putting a whole group into one task.
+
+    Distinct (group, value) pairs with their multiplicity are range partitioned on
+    (group, value) and checkpointed.  A pair's rank is 1 plus the rows of its group
+    that sort before it: those in earlier range partitions (a small table of
+    per-partition group totals) plus those earlier in its own partition.  The rank
+    is joined back on (group, value).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_first()
+    ordering = [F.col(c).asc_nulls_first() for c in group_cols] + [value]
+    counts = df.groupBy(*group_cols, order_col).agg(F.count(F.lit(1)).alias("_rk_n"))
+    ranged = (counts.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+              .withColumn("_rk_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = ranged.groupBy("_rk_part", *group_cols).agg(F.sum("_rk_n").alias("_rk_tot"))
+    before = Window.partitionBy(*group_cols).orderBy("_rk_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select("_rk_part", *group_cols,
+                            F.coalesce(F.sum("_rk_tot").over(before), F.lit(0)).alias("_rk_off"))
+    inside = Window.partitionBy("_rk_part", *group_cols).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = (ranged.join(offsets, ["_rk_part", *group_cols])
+              .select(*group_cols, order_col,
+                      (F.lit(1) + F.col("_rk_off")
+                       + F.coalesce(F.sum("_rk_n").over(inside), F.lit(0))).cast("int").alias(rank_col)))
+    keys = list(group_cols) + [order_col]
+    joined = df.join(ranked.select(*[F.col(c).alias(f"_rk_{c}") for c in keys], rank_col),
+                     [F.col(c).eqNullSafe(F.col(f"_rk_{c}")) for c in keys])
+    return joined.drop(*[f"_rk_{c}" for c in keys])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import AMOUNT
+from starmart.operators.keys import rank_within
 
 
 MONTHLY_KEYS = ("year", "month", "category_name", "country")
@@ -84,14 +85,13 @@ def employee_performance(facts: DataFrame, dim_date: DataFrame,
                     F.sum("amount").cast(AMOUNT).alias("_sales"),
                     F.count_distinct("product_sk").alias("distinct_products"),
                     F.count_distinct("customer_sk").alias("distinct_customers")))
-    rank = F.rank().over(Window.partitionBy("year", "quarter").orderBy(F.col("_sales").desc()))
-    return (grouped.join(people, "employee_sk")
+    ranked = rank_within(grouped, ["year", "quarter"], "_sales", "sales_rank")
+    return (ranked.join(people, "employee_sk")
             .select(F.col("year").cast("int"), F.col("quarter").cast("int"), "employee_sk",
                     "full_name", "title", "age_at_hire", "city", "country", "orders",
                     F.col("_sales").cast("double").alias("total_sales"),
                     (F.col("_sales").cast("double") / F.col("orders")).alias("sales_per_order"),
-                    "distinct_products", "distinct_customers",
-                    rank.cast("int").alias("sales_rank")))
+                    "distinct_products", "distinct_customers", "sales_rank"))
 
 
 def shipper_logistics(facts: DataFrame, dim_date: DataFrame, dim_shipper: DataFrame,
@@ -118,17 +118,17 @@ def shipper_logistics(facts: DataFrame, dim_date: DataFrame, dim_shipper: DataFr
     freight = F.col("_freight").cast("double")
     sales = F.col("_sales").cast("double")
     pct = F.when(F.col("_sales") > 0, F.lit(100.0) * freight / sales).otherwise(F.lit(0.0))
-    quarter = Window.partitionBy("year", "quarter")
     with_pct = grouped.withColumn("freight_pct", pct)
+    with_pct = rank_within(with_pct, ["year", "quarter"], "freight_pct", "cost_rank", descending=False)
+    with_pct = rank_within(with_pct, ["year", "quarter"], "units", "volume_rank")
     return with_pct.select(
         F.col("year").cast("int"), F.col("quarter").cast("int"), "shipper_sk", "shipper_name",
         "shipper_phone", "country", "region", "city", "shipments",
         freight.alias("total_freight"),
         (freight / F.col("shipments")).alias("freight_per_shipment"),
         F.col("units").cast("bigint").alias("units"),
-        sales.alias("total_sales"), "freight_pct", "avg_density", "avg_gdp",
-        F.rank().over(quarter.orderBy(F.col("freight_pct").asc())).cast("int").alias("cost_rank"),
-        F.rank().over(quarter.orderBy(F.col("units").desc())).cast("int").alias("volume_rank"))
+        sales.alias("total_sales"), "freight_pct", "avg_density", "avg_gdp", "cost_rank",
+        "volume_rank")
 
 
 def top_products_by_units(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
@@ -140,8 +140,7 @@ def top_products_by_units(facts: DataFrame, dim_date: DataFrame, dim_product: Da
                          "product_sk")
                    .groupBy("year", "product_id", "product_name")
                    .agg(F.sum("q").cast("bigint").alias("units")))
-    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("units").desc()))
-    return (per_product.withColumn("product_rank", rank.cast("int"))
+    return (rank_within(per_product, ["year"], "units", "product_rank")
             .filter(F.col("product_rank") <= top)
             .select(F.col("year").cast("int"), "product_id", "product_name", "units",
                     "product_rank"))
