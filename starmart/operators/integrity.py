@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.geo import standardize_country
 from starmart.functions.text import key_text
+from starmart.plans.parallel import in_parallel
 from starmart.sources.raw import Tables
 from starmart.specs import COUNTRY_COLUMNS, INTEGRITY_SPECS, TableSpec
 
@@ -85,6 +86,19 @@ def _rejected(spec: TableSpec, judged: DataFrame) -> DataFrame:
             .agg(F.min("_reason").alias("reason"), F.count(F.lit(1)).alias("rows")))
 
 
+def _levels(specs):
+    """Specs grouped so that every table comes after the parents it references."""
+    done: set[str] = set()
+    remaining = list(specs)
+    levels = []
+    while remaining:
+        level = [s for s in remaining if all(r.parent in done for r in s.references)]
+        levels.append(level)
+        done |= {s.name for s in level}
+        remaining = [s for s in remaining if s.name not in done]
+    return levels
+
+
 def integrity_split(tables: Mapping[str, DataFrame], persist=None) -> IntegrityResult:
     """Split one delivery (batch rows of the batched tables, whole master tables).
 
@@ -106,12 +120,14 @@ def integrity_split(tables: Mapping[str, DataFrame], persist=None) -> IntegrityR
         tables["employee_territories"], tables["employees"], tables["territories"])
     accepted: dict[str, DataFrame] = {}
     rejects = []
-    for spec in INTEGRITY_SPECS:
-        judged = _split_table(spec, prepared[spec.name], accepted)
+    for level in _levels(INTEGRITY_SPECS):
+        judged = {spec.name: _split_table(spec, prepared[spec.name], accepted) for spec in level}
         if persist is not None:
-            judged = persist(f"judged_{spec.name}", judged)
-        accepted[spec.name] = _accepted(judged)
-        rejects.append(_rejected(spec, judged))
+            judged = in_parallel({name: (lambda n=name, df=df: persist(f"judged_{n}", df))
+                                  for name, df in judged.items()})
+        for spec in level:
+            accepted[spec.name] = _accepted(judged[spec.name])
+            rejects.append(_rejected(spec, judged[spec.name]))
     for name, df in tables.items():
         if name not in accepted:
             accepted[name] = df

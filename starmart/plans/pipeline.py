@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.operators import mart, products, suites
 from starmart.operators.integrity import IntegrityResult
 from starmart.operators.quality import count_reconcile, union_all
+from starmart.plans.parallel import in_parallel
 from starmart.plans.store import Store
 from starmart.plans.warehouse import (DELTA_AS_OF, LOAD_DATE, MergedWarehouse, Star,
                                       stored_integrity, stored_star, merge_batches)
@@ -100,27 +101,37 @@ def initial_load(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
     rec = recorder or Recorder(spark, store)
     run_id = rec.start("initial_load")
     batch1 = first_batch_view(raw, 1)
-    rec.metrics(run_id, conversion_report(batch1).select(
-        F.concat_ws(".", "table_name", "column_name").alias("entity"),
-        F.lit("failed_conversions").alias("metric"), F.col("failed").alias("value")))
-    rec.indicators(run_id, "staging", suites.staging_suite(batch1))
-    integrity = stored_integrity(raw, store)
+    staged = in_parallel({
+        "conversions": lambda: rec.metrics(run_id, conversion_report(batch1).select(
+            F.concat_ws(".", "table_name", "column_name").alias("entity"),
+            F.lit("failed_conversions").alias("metric"), F.col("failed").alias("value"))),
+        "staging": lambda: rec.indicators(run_id, "staging", suites.staging_suite(batch1)),
+        "integrity": lambda: stored_integrity(raw, store),
+    })
+    integrity = staged["integrity"]
     accepted = integrity.accepted
     sources = {name: batch1[name] for name in
                ("customers", "order_headers", "order_details", "products", "suppliers",
                 "employees", "employee_territories", "territories", "categories", "shippers")}
-    rec.indicators(run_id, "integrity", union_all([
-        suites.integrity_suite(accepted), count_reconcile(sources, accepted)]))
-    gate = store.put("checks/ingestion_gate", suites.ingestion_gate(accepted))
+    checked = in_parallel({
+        "integrity": lambda: rec.indicators(run_id, "integrity", union_all([
+            suites.integrity_suite(accepted), count_reconcile(sources, accepted)])),
+        "gate": lambda: store.put("checks/ingestion_gate", suites.ingestion_gate(accepted)),
+        "counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
+            {f"accepted.{n}": accepted[n] for n in sources})),
+    })
+    gate = checked["gate"]
     rec.indicators(run_id, "gate", gate)
-    rec.metrics(run_id, mart.row_count_metrics({f"accepted.{n}": accepted[n] for n in sources}))
     if not suites.gate_passed(gate):
         rec.end(run_id, "initial_load", "FAILED", "ingestion gate failed")
         raise GateFailed("ingestion gate failed; the star schema was not loaded")
     star = stored_star(accepted, store, load_date)
-    rec.indicators(run_id, "integration",
-                   suites.integration_suite(star.facts, accepted["order_details"]))
-    rec.metrics(run_id, mart.row_count_metrics({**star.dims, "fact_sales": star.facts}))
+    in_parallel({
+        "integration": lambda: rec.indicators(
+            run_id, "integration", suites.integration_suite(star.facts, accepted["order_details"])),
+        "counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
+            {**star.dims, "fact_sales": star.facts})),
+    })
     rec.register(WAREHOUSE_ENTRIES + MART_ENTRIES)
     rec.end(run_id, "initial_load", "SUCCEEDED")
     return integrity, star
@@ -157,15 +168,20 @@ def merge_deltas(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
         "status", F.when(F.col("status") == "PASS", "LOW").otherwise("MEDIUM").alias("severity"),
         F.lit(0).cast("bigint").alias("failed_rows"), F.col("rows").alias("total_rows"),
         F.col("rows").cast("double").alias("value"), F.lit("rows delivered").alias("details")))
-    for b in sorted(as_of):
-        rec.indicators(run_id, f"delta_batch_{b}", suites.delta_suite(raw, b))
-    merged = merge_batches(star, raw, as_of, store)
+    tasks = {f"suite_{b}": (lambda b=b: rec.indicators(run_id, f"delta_batch_{b}",
+                                                       suites.delta_suite(raw, b)))
+             for b in sorted(as_of)}
+    tasks["merge"] = lambda: merge_batches(star, raw, as_of, store)
+    merged = in_parallel(tasks)["merge"]
     final = merged.star
-    rec.indicators(run_id, "post_update", union_all([
-        suites.post_update_suite(final.facts, final.dims["dim_customer"]),
-        suites.check_scd2(final.dims["dim_customer"])]))
-    rec.metrics(run_id, merge_counts(merged))
-    rec.metrics(run_id, mart.row_count_metrics({**final.dims, "fact_sales": final.facts}))
+    in_parallel({
+        "post": lambda: rec.indicators(run_id, "post_update", union_all([
+            suites.post_update_suite(final.facts, final.dims["dim_customer"]),
+            suites.check_scd2(final.dims["dim_customer"])])),
+        "merge_counts": lambda: rec.metrics(run_id, merge_counts(merged)),
+        "row_counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
+            {**final.dims, "fact_sales": final.facts})),
+    })
     rec.register(WAREHOUSE_ENTRIES)
     rec.end(run_id, "incremental_merge", "SUCCEEDED")
     return merged

@@ -3,6 +3,8 @@ which cuts lineage and lets a stopped run resume from its finished steps."""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import path_exists as _fs_exists
@@ -22,6 +24,8 @@ class Store:
         self.resume = resume
         self.written: list[str] = []
         self.skipped: list[str] = []
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,7 +48,14 @@ class Store:
         return self.spark.read.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        """Append rows; appends to one table are serialised, since concurrent jobs
+        committing into the same folder would disturb each other."""
+        with self._lock_for(name):
+            df.write.mode("append").parquet(self.path(name))
+
+    def _lock_for(self, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.get(name) if _fs_exists(self.spark, self.path(name)) else None

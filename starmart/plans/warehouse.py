@@ -15,6 +15,7 @@ from starmart.operators.integrity import IntegrityResult, integrity_split
 from starmart.operators.merge import (CustomerMerge, FactMerge, apply_customer_batch,
                                       apply_fact_batch, delta_customers, delta_order_headers,
                                       delta_order_lines)
+from starmart.plans.parallel import in_parallel
 from starmart.sources.raw import Tables, first_batch_view
 
 LOAD_DATE = dt.date(2024, 7, 1)
@@ -71,7 +72,7 @@ def build_star(accepted: Mapping[str, DataFrame], load_date: dt.date = LOAD_DATE
         "dim_shipper": dims_ops.dim_shipper(accepted["shippers"]),
     }
     if persist is not None:
-        dims = {name: persist(name, df) for name, df in dims.items()}
+        dims = in_parallel({name: (lambda n=name, df=df: persist(n, df)) for name, df in dims.items()})
     facts = fact_sales(accepted["order_details"], accepted["order_headers"], dims)
     if persist is not None:
         facts = persist("fact_sales", facts)
