@@ -92,12 +92,12 @@ def inherit_shipping(delta_headers: DataFrame, delta_customers: DataFrame) -> Da
     """NULL ship region and postal code come from the same batch's delta customer;
     unshipped orders are flagged pending (the date stays NULL).  ``newly_pending``
     marks flags not already set by an earlier run."""
-    cust = delta_customers.select("batch_no", F.col("customer_id").alias("_cid"),
+    cust = delta_customers.select(F.col("batch_no").alias("_cb"), F.col("customer_id").alias("_cid"),
                                   F.col("region").alias("_c_region"),
                                   F.col("postal_code").alias("_c_postal"))
     joined = delta_headers.join(
-        cust, (delta_headers["batch_no"] == cust["batch_no"])
-        & (delta_headers["customer_id"] == cust["_cid"]), "left").drop(cust["batch_no"])
+        cust, (F.col("batch_no") == F.col("_cb")) & (F.col("customer_id") == F.col("_cid")),
+        "left").drop("_cb")
     already = F.col("pending") if "pending" in delta_headers.columns else F.lit(False)
     return (joined
             .withColumn("newly_pending", F.col("shipped_date").isNull() & ~already)

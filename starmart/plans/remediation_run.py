@@ -19,6 +19,7 @@ from starmart.operators import remediation as rem
 from starmart.operators.merge import apply_customer_batch, delta_customers
 from starmart.functions.text import is_empty
 from starmart.operators.quality import union_all
+from starmart.plans.parallel import in_parallel
 from starmart.plans.warehouse import LOAD_DATE
 from starmart.sources.raw import batch_rows
 
@@ -132,17 +133,22 @@ def run_repairs(inp: RemediationInput, store=None) -> RemediationResult:
     audits.append(rem.audit(wages, "world_data", "country_facts", F.col("country"),
                             "minimum_wage", F.col("old_minimum_wage"), F.col("_wage_text"),
                             "gdp_tier"))
-    audit_rows = put("audit", union_all(audits))
-
-    repaired = RemediationInput(
-        dim_customer=put("dim_customer", dim_fixed),
-        delta_customers=put("delta_customers", delta_customers_fixed),
-        delta_headers=put("delta_headers", delta_headers_fixed),
-        customers=put("customers", _apply_customers(inp.customers, cascade, faxes)),
-        order_headers=put("order_headers", _apply_orders(inp.order_headers, ship_regions)),
-        suppliers=put("suppliers", _apply_suppliers(inp.suppliers, parties, faxes, pages)),
-        employees=put("employees", _apply_employees(inp.employees, parties)),
-        country_facts=put("country_facts", _apply_wages(inp.country_facts, wages)))
+    frames = {
+        "audit": union_all(audits),
+        "dim_customer": dim_fixed,
+        "delta_customers": delta_customers_fixed,
+        "delta_headers": delta_headers_fixed,
+        "customers": _apply_customers(inp.customers, cascade, faxes),
+        "order_headers": _apply_orders(inp.order_headers, ship_regions),
+        "suppliers": _apply_suppliers(inp.suppliers, parties, faxes, pages),
+        "employees": _apply_employees(inp.employees, parties),
+        "country_facts": _apply_wages(inp.country_facts, wages),
+    }
+    written = in_parallel({name: (lambda n=name, df=df: put(n, df)) for name, df in frames.items()})
+    audit_rows = written["audit"]
+    repaired = RemediationInput(**{k: written[k] for k in (
+        "dim_customer", "delta_customers", "delta_headers", "customers", "order_headers",
+        "suppliers", "employees", "country_facts")})
     after = diagnostics(repaired)
     verify = rem.remediation_verify(after)
     report = rem.remediation_report(audit_rows)
