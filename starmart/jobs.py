@@ -537,3 +537,18 @@ def full_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     from starmart.plans.full_run import run_full
     loaded = run_full(spark, raw_tables(spark, root), new_workspace(spark, "full-run"))
     return runs(loaded.store.get("mart/run_events"))
+
+
+def reject_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per delivery batch, table and reason: batch 1 from the integrity
+    split, later batches from the order lines that neither updated nor became facts.
+    Shows whether deliveries get cleaner batch over batch."""
+    wh = warehouse(spark, root)
+    first = (wh.integrity.rejects.groupBy("table_name", "reason")
+             .agg(F.sum("rows").alias("rows"))
+             .select(F.lit(1).alias("batch_no"), "table_name", "reason", "rows"))
+    later = (delta_line_rejects(spark, root).groupBy("batch_no", "reason")
+             .agg(F.count(F.lit(1)).alias("rows"))
+             .select("batch_no", F.lit("order_details").alias("table_name"), "reason", "rows"))
+    return first.unionByName(later).select(F.col("batch_no").cast("int"), "table_name", "reason",
+                                           F.col("rows").cast("bigint"))

@@ -70,3 +70,11 @@ def test_replaying_a_batch_changes_nothing(spark, small_dir):
     before = {tuple(r) for r in final.facts.collect()}
     after = {tuple(r) for r in again.facts.collect()}
     assert before == after
+
+
+def test_reject_trend_adds_up(spark, small_dir):
+    trend = jobs.reject_trend(spark, small_dir)
+    first = trend.filter("batch_no = 1").agg({"rows": "sum"}).first()[0] or 0
+    assert first == jobs.integrity_rejects(spark, small_dir).agg({"rows": "sum"}).first()[0]
+    later = trend.filter("batch_no > 1").agg({"rows": "sum"}).first()[0] or 0
+    assert later == jobs.delta_line_rejects(spark, small_dir).count()
