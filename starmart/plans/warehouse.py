@@ -114,14 +114,16 @@ def merge_batches(star: Star, raw: Mapping[str, DataFrame],
     for batch_no in sorted(as_of):
         star, result = merge_batch(star, raw, batch_no, as_of[batch_no], persist)
         if store is not None:
-            facts = store.put(f"batch_{batch_no}/fact_sales", star.facts)
-            result.facts.updated = store.put(f"batch_{batch_no}/facts_updated",
-                                             result.facts.updated)
-            result.facts.inserted = store.put(f"batch_{batch_no}/facts_inserted",
-                                              result.facts.inserted)
-            result.facts.rejects = store.put(f"batch_{batch_no}/line_rejects",
-                                             result.facts.rejects)
-            star = Star(star.dims, facts)
+            outputs = {"fact_sales": star.facts, "facts_updated": result.facts.updated,
+                       "facts_inserted": result.facts.inserted,
+                       "line_rejects": result.facts.rejects}
+            written = in_parallel({
+                name: (lambda n=name, df=df: store.put(f"batch_{batch_no}/{n}", df))
+                for name, df in outputs.items()})
+            result.facts.updated = written["facts_updated"]
+            result.facts.inserted = written["facts_inserted"]
+            result.facts.rejects = written["line_rejects"]
+            star = Star(star.dims, written["fact_sales"])
         merged.star = star
         merged.batches.append(result)
     return merged
