@@ -5,7 +5,7 @@ import pytest
 
 from helpers import compare_with_sql
 from starmart import jobs
-from starmart.operators import products_sql, staging_sql, warehouse_sql
+from starmart.operators import products_sql, quality_sql, staging_sql, warehouse_sql
 
 CASES = [
     (jobs.fact_sales_job, warehouse_sql.FACT_SALES_SQL),
@@ -40,6 +40,16 @@ CASES = [
     (jobs.region_cascade, staging_sql.REGION_CASCADE_SQL),
     (jobs.late_order_arrivals, staging_sql.LATE_ORDER_ARRIVALS_SQL),
     (jobs.heavy_hitter_products, staging_sql.HEAVY_HITTER_PRODUCTS_SQL),
+    (jobs.check_row_count, quality_sql.CHECK_ROW_COUNT_SQL),
+    (jobs.check_not_null, quality_sql.CHECK_NOT_NULL_SQL),
+    (jobs.check_referential, quality_sql.CHECK_REFERENTIAL_SQL),
+    (jobs.check_range, quality_sql.CHECK_RANGE_SQL),
+    (jobs.check_completeness, quality_sql.CHECK_COMPLETENESS_SQL),
+    (jobs.check_cross_field, quality_sql.CHECK_CROSS_FIELD_SQL),
+    (jobs.check_duplicate_rows, quality_sql.CHECK_DUPLICATE_ROWS_SQL),
+    (jobs.null_profile, quality_sql.NULL_PROFILE_SQL),
+    (jobs.check_blank_rate, quality_sql.CHECK_BLANK_RATE_SQL),
+    (jobs.check_value_rules, quality_sql.CHECK_VALUE_RULES_SQL),
 ]
 
 
