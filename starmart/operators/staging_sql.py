@@ -180,3 +180,85 @@ HEAVY_HITTER_PRODUCTS_SQL = """
 SELECT product_id, count(*) / (SELECT count(*) FROM order_details) AS share_estimate
 FROM order_details GROUP BY product_id
 HAVING count(*) / (SELECT count(*) FROM order_details) >= 0.01"""
+
+_DELTA_KEYS = (("customers", "customer_id"), ("order_headers", "order_id"),
+               ("order_details", "order_id, product_id"))
+
+DELTA_AVAILABILITY_SQL = " UNION ALL ".join(
+    f"SELECT CAST(b AS INTEGER) AS batch_no, '{t}' AS table_name, "
+    f"(SELECT count(*) FROM {t} WHERE batch_no = b) AS rows, "
+    f"CASE WHEN (SELECT count(*) FROM {t} WHERE batch_no = b) > 0 THEN 'PASS' ELSE 'WARNING' END AS status, "
+    + (f"(SELECT min(CAST({parse_date_sql('order_date')} AS DATE)) FROM order_headers WHERE batch_no = b) AS first_order_date, "
+       f"(SELECT max(CAST({parse_date_sql('order_date')} AS DATE)) FROM order_headers WHERE batch_no = b) AS last_order_date, "
+       f"(SELECT count({parse_date_sql('order_date')}) FROM order_headers WHERE batch_no = b) AS dated_orders "
+       if t == "order_headers" else
+       "CAST(NULL AS DATE) AS first_order_date, CAST(NULL AS DATE) AS last_order_date, "
+       "CAST(NULL AS BIGINT) AS dated_orders ")
+    + "FROM (VALUES (2), (3)) AS v(b)" for t, _ in _DELTA_KEYS)
+
+_DATES = ", ".join(f"{parse_date_sql(c)} AS {c}" for c in ("order_date", "required_date", "shipped_date"))
+
+DELTA_STAGE_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT CAST(b AS INTEGER) AS batch_no, '{t}' AS table_name, "
+    f"(SELECT count(*) FROM {src} WHERE batch_no = b) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {src} WHERE batch_no = b)) AS distinct_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {k} FROM {src} WHERE batch_no = b AND "
+    + " AND ".join(f"{x.strip()} IS NOT NULL" for x in k.split(",")) + ")) AS distinct_keys "
+    "FROM (VALUES (2), (3)) AS v(b)"
+    for t, k in _DELTA_KEYS
+    for src in ([f"(SELECT * REPLACE ({_DATES}) FROM order_headers)"] if t == "order_headers" else [t]))
+
+_CONVERTED = (("order_headers", "order_date", "date"), ("order_headers", "required_date", "date"),
+              ("order_headers", "shipped_date", "date"), ("employees", "birth_date", "date"),
+              ("employees", "hire_date", "date"), ("country_facts", "population", "whole"),
+              ("country_facts", "density", "number"), ("country_facts", "land_area", "number"),
+              ("country_facts", "gdp", "number"), ("country_facts", "minimum_wage", "number"),
+              ("country_facts", "unemployment_rate", "number"))
+
+
+def _converted(col: str, kind: str) -> str:
+    if kind == "date":
+        return parse_date_sql(col)
+    if kind == "whole":
+        v = clean_number_sql(col)
+        return f"(CASE WHEN {v} = floor({v}) THEN {v} END)"
+    return clean_number_sql(col)
+
+
+STAGE_RAW_BATCHES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR trim({c}) = '') AS blank, "
+    f"count(*) FILTER (WHERE NOT ({c} IS NULL OR trim({c}) = '') AND {_converted(c, k)} IS NULL) AS failed "
+    f"FROM {t}" for t, c, k in _CONVERTED)
+
+_CUSTOMER_ORDER = ("customer_id", "company_name", "contact_name", "contact_title", "address",
+                   "city", "region", "postal_code", "country", "phone", "fax", "batch_no",
+                   "delivered_country")
+_HEADER_ORDER = ("order_id", "customer_id", "employee_id", "order_date", "required_date",
+                 "shipped_date", "ship_via", "freight", "ship_name", "ship_address", "ship_city",
+                 "ship_region", "ship_postal_code", "ship_country", "batch_no")
+_REGION_OF = "(SELECT map_region FROM region_map WHERE map_country = d.delivered_country)"
+
+DELTA_CUSTOMERS_CTE = f"""{REGION_MAP_CTE},
+dcust AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY batch_no, customer_id
+          ORDER BY {", ".join(c + " DESC NULLS LAST" for c in _CUSTOMER_ORDER)}) AS _rn
+          FROM (SELECT * REPLACE ({std_country_sql('country')} AS country), country AS delivered_country
+                FROM customers WHERE batch_no IN (2, 3) AND customer_id IS NOT NULL)) WHERE _rn = 1),
+filled AS (SELECT d.*, (d.region IS NULL OR d.region = '') AS empty_region,
+           CASE WHEN d.region IS NULL OR d.region = '' THEN coalesce({_REGION_OF}, 'Unknown Region')
+                ELSE d.region END AS new_region FROM dcust d)"""
+
+FILL_DELTA_REGION_SQL = f"""WITH {DELTA_CUSTOMERS_CTE}
+SELECT CAST(batch_no AS INTEGER) AS batch_no, customer_id, delivered_country AS country,
+       region AS old_region, new_region FROM filled WHERE empty_region"""
+
+INHERIT_SHIPPING_SQL = f"""WITH {DELTA_CUSTOMERS_CTE},
+dh AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY batch_no, order_id
+       ORDER BY {", ".join(c + " DESC NULLS LAST" for c in _HEADER_ORDER)}) AS _rn
+       FROM order_headers WHERE batch_no IN (2, 3) AND order_id IS NOT NULL) WHERE _rn = 1)
+SELECT CAST(h.batch_no AS INTEGER) AS batch_no, h.order_id,
+       coalesce(h.ship_region, f.new_region) AS ship_region,
+       coalesce(h.ship_postal_code, f.postal_code) AS ship_postal_code,
+       h.shipped_date IS NULL AS pending
+FROM dh h LEFT JOIN filled f ON h.batch_no = f.batch_no AND h.customer_id = f.customer_id
+WHERE h.ship_region IS NULL OR h.ship_postal_code IS NULL OR h.shipped_date IS NULL"""

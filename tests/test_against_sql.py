@@ -50,6 +50,12 @@ CASES = [
     (jobs.null_profile, quality_sql.NULL_PROFILE_SQL),
     (jobs.check_blank_rate, quality_sql.CHECK_BLANK_RATE_SQL),
     (jobs.check_value_rules, quality_sql.CHECK_VALUE_RULES_SQL),
+    (jobs.delta_availability, staging_sql.DELTA_AVAILABILITY_SQL),
+    (jobs.delta_stage_load, staging_sql.DELTA_STAGE_LOAD_SQL),
+    (jobs.stage_raw_batches, staging_sql.STAGE_RAW_BATCHES_SQL),
+    (jobs.fill_delta_region, staging_sql.FILL_DELTA_REGION_SQL),
+    (jobs.inherit_shipping, staging_sql.INHERIT_SHIPPING_SQL),
+    (jobs.scd2_repair_dates, warehouse_sql.SCD2_REPAIR_DATES_SQL),
 ]
 
 
