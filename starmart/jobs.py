@@ -386,15 +386,16 @@ def scd2_repair_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_delta_region(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators import remediation as rem
-    _, inp = _repair_input(spark, root)
-    return rem.fill_delta_region_view(rem.fill_delta_region(inp.delta_customers))
+    customers = rem.delta_customer_rows(raw_tables(spark, root)["customers"])
+    return rem.fill_delta_region_view(rem.fill_delta_region(customers))
 
 
 def inherit_shipping(spark: SparkSession, root: str) -> DataFrame:
     from starmart.operators import remediation as rem
-    _, inp = _repair_input(spark, root)
-    filled = rem.fill_delta_region(inp.delta_customers)
-    return rem.inherit_shipping_view(rem.inherit_shipping(inp.delta_headers, filled))
+    raw = raw_tables(spark, root)
+    filled = rem.fill_delta_region(rem.delta_customer_rows(raw["customers"]))
+    return rem.inherit_shipping_view(rem.inherit_shipping(rem.delta_header_rows(raw["order_headers"]),
+                                                          filled))
 
 
 def region_cascade(spark: SparkSession, root: str) -> DataFrame:
