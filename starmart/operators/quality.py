@@ -367,7 +367,8 @@ def check_freshness(order_headers: DataFrame, as_of: dt.datetime, sla_hours: flo
     ts = parse_text_timestamp("order_date")
     row = order_headers.agg(F.max(ts).alias("_hi"), F.min(ts).alias("_lo"),
                             F.count(ts).alias("_n"))
-    age = F.timestamp_diff("SECOND", F.col("_hi"), F.lit(as_of)) / F.lit(3600.0)
+    as_of_ntz = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    age = F.timestamp_diff("SECOND", F.col("_hi"), as_of_ntz) / F.lit(3600.0)
     status = (F.when(F.col("_hi").isNull(), "WARNING").when(age <= sla_hours, "PASS")
               .when(age <= warn_hours, "WARNING").otherwise("FAIL"))
     severity = (F.when(F.col("_hi").isNull(), "MEDIUM").otherwise(severity_for(status)))
