@@ -186,7 +186,9 @@ def conform_country_facts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_raw_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Conversion report of every typed text column over all delivered rows."""
+    """Conversion report of every typed text column over all delivered rows (the typed
+    tables themselves are staged per batch by the initial load)."""
+    warehouse(spark, root)
     return conversion_report(raw_tables(spark, root))
 
 

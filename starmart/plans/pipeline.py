@@ -107,8 +107,10 @@ def initial_load(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
             F.lit("failed_conversions").alias("metric"), F.col("failed").alias("value"))),
         "staging": lambda: rec.indicators(run_id, "staging", suites.staging_suite(batch1)),
         "integrity": lambda: stored_integrity(raw, store),
+        "staged": lambda: stage_tables(spark, raw, store, rec, run_id),
     })
     integrity = staged["integrity"]
+    partial = any(s != "STAGED" for s in staged["staged"].values())
     accepted = integrity.accepted
     sources = {name: batch1[name] for name in
                ("customers", "order_headers", "order_details", "products", "suppliers",
@@ -133,7 +135,8 @@ def initial_load(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
             {**star.dims, "fact_sales": star.facts})),
     })
     rec.register(WAREHOUSE_ENTRIES + MART_ENTRIES)
-    rec.end(run_id, "initial_load", "SUCCEEDED")
+    rec.end(run_id, "initial_load", "PARTIAL" if partial else "SUCCEEDED",
+            "some tables failed to stage" if partial else "")
     return integrity, star
 
 
@@ -228,3 +231,27 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     if merge:
         loaded.merged = merge_deltas(spark, raw, store, star, recorder=rec)
     return loaded
+
+
+def stage_tables(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store,
+                 recorder: Recorder, run_id: str) -> dict[str, str]:
+    """Write every raw table with its declared types under ``staging/``, batched tables
+    partitioned by ``batch_no``.  A table that cannot be read or written fails alone;
+    row counts per staged table are appended as metrics.  Returns a status per table."""
+    from starmart.sources.conform import conform_all
+    typed = conform_all(raw)
+
+    def write(name: str) -> str:
+        df = typed[name]
+        try:
+            parts = ("batch_no",) if "batch_no" in df.columns else ()
+            store.put(f"staging/{name}", df, partition_by=parts)
+            return "STAGED"
+        except Exception:
+            return "FAILED"
+
+    statuses = in_parallel({name: (lambda n=name: write(n)) for name in typed})
+    staged = {f"staging.{n}": store.get(f"staging/{n}") for n, s in statuses.items() if s == "STAGED"}
+    if staged:
+        recorder.metrics(run_id, mart.row_count_metrics(staged))
+    return statuses
