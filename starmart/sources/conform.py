@@ -84,3 +84,33 @@ def conversion_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def conform_to_schema(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
+    """Fit text columns to a declared schema: each declared column is cast with
+    try_cast (so a bad cell becomes NULL instead of failing the job), a declared
+    column that was not delivered becomes a typed NULL, and undeclared columns are
+    dropped.  Returns the typed rows and, per declared column, the number of
+    non-blank values that failed to convert."""
+    present = set(df.columns)
+    cols, fails = [], []
+    for field in schema.fields:
+        name, dtype = field.name, field.dataType.simpleString()
+        if name not in present:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+            continue
+        src = F.col(name)
+        if dtype == "string":
+            typed = src
+        elif dtype in ("double", "float") or dtype.startswith("decimal"):
+            typed = clean_decimal(src).cast(dtype)
+        elif dtype in ("bigint", "int", "smallint", "tinyint"):
+            typed = clean_decimal(src).try_cast(dtype)
+        else:
+            typed = src.try_cast(dtype)
+        cols.append(typed.alias(name))
+        fails.append(F.count_if(~is_blank(src) & typed.isNull()).alias(name))
+    typed_df = df.select(*cols)
+    report = (df.agg(*fails) if fails else df.agg(F.lit(0).alias("_none")))
+    long = report.unpivot([], report.columns, "column_name", "failed")
+    return typed_df, long
