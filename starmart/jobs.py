@@ -21,7 +21,6 @@ from starmart.operators.facts import fact_output, fact_sales
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.merge import delta_customers, detect_changes
 from starmart.plans.pipeline import LoadedWarehouse, build_warehouse, merge_counts, publish_products
-from starmart.plans.warehouse import integrity_layer
 from starmart.session import new_workspace
 from starmart.sources.conform import conform_country_facts, conform_order_headers, conversion_report
 from starmart.sources.raw import Tables, first_batch_view, read_tables
@@ -154,7 +153,8 @@ def publish_data_products(spark: SparkSession, root: str) -> DataFrame:
 # --- integrity and staging -----------------------------------------------------------
 
 def integrity_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return integrity_layer(raw_tables(spark, root)).rejects
+    """Rejected keys of batch 1 with their reason, read from the written integrity layer."""
+    return warehouse(spark, root).integrity.rejects
 
 
 def manager_reference_cleanup(spark: SparkSession, root: str) -> DataFrame:
