@@ -7,8 +7,6 @@ category, entity, row_key, column_name, old_value, new_value, method.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
