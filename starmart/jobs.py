@@ -555,3 +555,10 @@ def reject_trend(spark: SparkSession, root: str) -> DataFrame:
              .select("batch_no", F.lit("order_details").alias("table_name"), "reason", "rows"))
     return first.unionByName(later).select(F.col("batch_no").cast("int"), "table_name", "reason",
                                            F.col("rows").cast("bigint"))
+
+
+def employee_territory_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Territories and regions each accepted employee covers after the bridge filter."""
+    acc = warehouse(spark, root).integrity.accepted
+    return products.territory_coverage(acc["employees"], acc["employee_territories"],
+                                       acc["territories"])

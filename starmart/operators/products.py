@@ -144,3 +144,22 @@ def top_products_by_units(facts: DataFrame, dim_date: DataFrame, dim_product: Da
             .filter(F.col("product_rank") <= top)
             .select(F.col("year").cast("int"), "product_id", "product_name", "units",
                     "product_rank"))
+
+
+def territory_coverage(employees: DataFrame, bridge: DataFrame, territories: DataFrame) -> DataFrame:
+    """Sales territories and regions covered per employee (accepted rows), employees
+    without territories included with zero.  The region list per employee is bounded
+    by the fixed territory table."""
+    terr = territories.select("territory_id", F.trim("region_description").alias("region"))
+    covered = (bridge.join(F.broadcast(terr), "territory_id")
+               .groupBy("employee_id")
+               .agg(F.count_distinct("territory_id").alias("territories"),
+                    F.count_distinct("region").alias("regions"),
+                    F.concat_ws(", ", F.array_sort(F.collect_set("region"))).alias("region_names")))
+    people = employees.select("employee_id",
+                              F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"))
+    return (people.join(covered, "employee_id", "left")
+            .select("employee_id", "full_name",
+                    F.coalesce("territories", F.lit(0)).cast("bigint").alias("territories"),
+                    F.coalesce("regions", F.lit(0)).cast("bigint").alias("regions"),
+                    F.coalesce("region_names", F.lit("")).alias("region_names")))

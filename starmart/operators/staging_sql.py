@@ -262,3 +262,18 @@ SELECT CAST(h.batch_no AS INTEGER) AS batch_no, h.order_id,
        h.shipped_date IS NULL AS pending
 FROM dh h LEFT JOIN filled f ON h.batch_no = f.batch_no AND h.customer_id = f.customer_id
 WHERE h.ship_region IS NULL OR h.ship_postal_code IS NULL OR h.shipped_date IS NULL"""
+
+EMPLOYEE_TERRITORY_COVERAGE_SQL = """
+WITH emp AS (SELECT * FROM employees WHERE employee_id IS NOT NULL AND last_name IS NOT NULL
+             AND first_name IS NOT NULL),
+bridge AS (SELECT DISTINCT employee_id, territory_id FROM employee_territories
+           WHERE employee_id IN (SELECT employee_id FROM employees)
+             AND territory_id IN (SELECT territory_id FROM territories)),
+cov AS (SELECT b.employee_id, count(DISTINCT b.territory_id) AS territories,
+               count(DISTINCT trim(t.region_description)) AS regions,
+               array_to_string(list_sort(list_distinct(list(trim(t.region_description)))), ', ') AS region_names
+        FROM bridge b JOIN territories t USING (territory_id) GROUP BY b.employee_id)
+SELECT e.employee_id, e.first_name || ' ' || e.last_name AS full_name,
+       coalesce(c.territories, 0) AS territories, coalesce(c.regions, 0) AS regions,
+       coalesce(c.region_names, '') AS region_names
+FROM emp e LEFT JOIN cov c USING (employee_id)"""

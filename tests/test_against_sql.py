@@ -56,6 +56,7 @@ CASES = [
     (jobs.fill_delta_region, staging_sql.FILL_DELTA_REGION_SQL),
     (jobs.inherit_shipping, staging_sql.INHERIT_SHIPPING_SQL),
     (jobs.scd2_repair_dates, warehouse_sql.SCD2_REPAIR_DATES_SQL),
+    (jobs.employee_territory_coverage, staging_sql.EMPLOYEE_TERRITORY_COVERAGE_SQL),
 ]
 
 
