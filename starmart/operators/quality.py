@@ -346,11 +346,14 @@ def check_unique_key(tables: Mapping[str, DataFrame],
         totals = groups.agg(F.coalesce(F.sum("_size"), F.lit(0)).alias("_n"),
                             F.coalesce(F.sum(F.when(F.col("_size") > 1, F.col("_size"))),
                                        F.lit(0)).alias("_dup"))
-        largest = (groups.filter(F.col("_size") > 1)
-                   .orderBy(F.col("_size").desc(), *key).limit(3)
-                   .agg(F.concat_ws("; ", F.collect_list(F.concat(
-                       F.concat_ws("|", *[F.col(k).cast("string") for k in key]), F.lit(" x"),
-                       F.col("_size").cast("string")))).alias("_largest")))
+        label = F.concat(F.concat_ws("|", *[F.col(k).cast("string") for k in key]), F.lit(" x"),
+                         F.col("_size").cast("string"))
+        top = (groups.filter(F.col("_size") > 1)
+               .orderBy(F.col("_size").desc(), *key).limit(3)
+               .select(F.struct((-F.col("_size")).alias("s"), *[F.col(k) for k in key],
+                                label.alias("label")).alias("g")))
+        largest = top.agg(F.concat_ws("; ", F.transform(F.array_sort(F.collect_list("g")),
+                                                        lambda g: g["label"])).alias("_largest"))
         row = _one_row_join(totals, largest)
         failed, n = F.col("_dup"), F.col("_n")
         value = pct(failed, n)
@@ -397,11 +400,15 @@ def check_cross_field(order_headers: DataFrame) -> DataFrame:
 
 
 def _top_values(df: DataFrame, column: str, failing: Column, k: int) -> DataFrame:
-    """The k commonest failing values as one text cell (a top-k query)."""
-    return (df.filter(failing).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
-            .orderBy(F.col("_c").desc(), F.col(column)).limit(k)
-            .agg(F.concat_ws(", ", F.collect_list(F.concat(
-                F.col(column), F.lit(" ("), F.col("_c").cast("string"), F.lit(")")))).alias("_top")))
+    """The k commonest failing values as one text cell (a top-k query), commonest first,
+    ties by value."""
+    top = (df.filter(failing).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
+           .orderBy(F.col("_c").desc(), F.col(column)).limit(k)
+           .select(F.struct((-F.col("_c")).alias("c"), F.col(column).alias("v"),
+                            F.concat(F.col(column), F.lit(" ("), F.col("_c").cast("string"),
+                                     F.lit(")")).alias("label")).alias("t")))
+    return top.agg(F.concat_ws(", ", F.transform(F.array_sort(F.collect_list("t")),
+                                                 lambda t: t["label"])).alias("_top"))
 
 
 def check_domain(customers: DataFrame, allowed: Sequence[str] = CONTACT_TITLES,

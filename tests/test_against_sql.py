@@ -50,6 +50,8 @@ CASES = [
     (jobs.null_profile, quality_sql.NULL_PROFILE_SQL),
     (jobs.check_blank_rate, quality_sql.CHECK_BLANK_RATE_SQL),
     (jobs.check_value_rules, quality_sql.CHECK_VALUE_RULES_SQL),
+    (jobs.check_unique_key, quality_sql.CHECK_UNIQUE_KEY_SQL),
+    (jobs.check_domain, quality_sql.CHECK_DOMAIN_SQL),
     (jobs.delta_availability, staging_sql.DELTA_AVAILABILITY_SQL),
     (jobs.delta_stage_load, staging_sql.DELTA_STAGE_LOAD_SQL),
     (jobs.stage_raw_batches, staging_sql.STAGE_RAW_BATCHES_SQL),
