@@ -295,10 +295,11 @@ def check_completeness(tables: Mapping[str, DataFrame],
 
 
 def _samples(values: Column, failing: Column) -> Column:
-    """Up to three failing values, from a bounded aggregate."""
+    """Up to three failing values, from a bounded aggregate: the smallest, the largest
+    and the shortest (smallest among equally short), without repeats."""
     v = F.when(failing, values)
-    return F.concat_ws(", ", F.array_distinct(F.array_compact(F.array(
-        F.min(v), F.max(v), F.min_by(v, F.when(failing, F.xxhash64(values)))))))
+    shortest = F.min(F.when(failing, F.struct(F.length(values).alias("n"), values.alias("v"))))["v"]
+    return F.concat_ws(", ", F.array_distinct(F.array_compact(F.array(F.min(v), F.max(v), shortest))))
 
 
 def plan_format(fz: Fused, tables: Mapping[str, DataFrame],

@@ -52,6 +52,10 @@ CASES = [
     (jobs.check_value_rules, quality_sql.CHECK_VALUE_RULES_SQL),
     (jobs.check_unique_key, quality_sql.CHECK_UNIQUE_KEY_SQL),
     (jobs.check_domain, quality_sql.CHECK_DOMAIN_SQL),
+    (jobs.check_format, quality_sql.CHECK_FORMAT_SQL),
+    (jobs.check_freshness, quality_sql.CHECK_FRESHNESS_SQL),
+    (jobs.staging_suite, quality_sql.STAGING_SUITE_SQL),
+    (jobs.delta_suite, quality_sql.DELTA_SUITE_SQL),
     (jobs.delta_availability, staging_sql.DELTA_AVAILABILITY_SQL),
     (jobs.delta_stage_load, staging_sql.DELTA_STAGE_LOAD_SQL),
     (jobs.stage_raw_batches, staging_sql.STAGE_RAW_BATCHES_SQL),
