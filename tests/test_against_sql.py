@@ -56,6 +56,12 @@ CASES = [
     (jobs.check_freshness, quality_sql.CHECK_FRESHNESS_SQL),
     (jobs.staging_suite, quality_sql.STAGING_SUITE_SQL),
     (jobs.delta_suite, quality_sql.DELTA_SUITE_SQL),
+    (jobs.ingestion_gate, quality_sql.INGESTION_GATE_SQL),
+    (jobs.check_scd2, quality_sql.CHECK_SCD2_SQL),
+    (jobs.post_update_suite, quality_sql.POST_UPDATE_SUITE_SQL),
+    (jobs.integration_suite, quality_sql.INTEGRATION_SUITE_SQL),
+    (jobs.count_reconcile, quality_sql.COUNT_RECONCILE_SQL),
+    (jobs.entity_metrics, quality_sql.ENTITY_METRICS_SQL),
     (jobs.delta_availability, staging_sql.DELTA_AVAILABILITY_SQL),
     (jobs.delta_stage_load, staging_sql.DELTA_STAGE_LOAD_SQL),
     (jobs.stage_raw_batches, staging_sql.STAGE_RAW_BATCHES_SQL),
