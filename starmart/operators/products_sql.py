@@ -59,3 +59,8 @@ TOP_PRODUCTS_BY_UNITS_SQL = MERGED_CTES + """
     GROUP BY 1, 2, 3)
 SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY units DESC) AS INTEGER)
                AS product_rank FROM units) WHERE product_rank <= 10"""
+
+PUBLISH_DATA_PRODUCTS_SQL = (
+    f"SELECT 'monthly_sales' AS table_name, (SELECT count(*) FROM ({MONTHLY_SALES_SQL})) AS row_count "
+    f"UNION ALL SELECT 'employee_performance', (SELECT count(*) FROM ({EMPLOYEE_PERFORMANCE_SQL})) "
+    f"UNION ALL SELECT 'shipper_logistics', (SELECT count(*) FROM ({SHIPPER_LOGISTICS_SQL}))")
