@@ -4,7 +4,8 @@ raw tables registered under their own names."""
 from __future__ import annotations
 
 from starmart.functions.geo import COUNTRY_REGIONS, FAX_MASKS, DEFAULT_FAX_MASK
-from starmart.operators.warehouse_sql import clean_number_sql, parse_date_sql, std_country_sql
+from starmart.operators.warehouse_sql import (DELTA_LINE_REJECTS_SQL, clean_number_sql,
+                                              parse_date_sql, std_country_sql)
 
 
 def _key_text(cols):
@@ -54,6 +55,14 @@ INTEGRITY_REJECTS_SQL = "WITH " + ", ".join([
     "categories", "suppliers", "shippers", "customers", "employees", "territories",
     "employee_territories", "products", "order_headers", "order_details"))
 
+# Rejected rows per delivery batch, table and reason: the initial integrity split is
+# batch 1, later batches count the delta order lines that were rejected.
+REJECT_TREND_SQL = (
+    "SELECT 1 AS batch_no, table_name, reason, CAST(sum(rows) AS BIGINT) AS rows FROM ("
+    + INTEGRITY_REJECTS_SQL + ") GROUP BY table_name, reason UNION ALL "
+    "SELECT CAST(batch_no AS INTEGER), 'order_details', reason, CAST(count(*) AS BIGINT) FROM ("
+    + DELTA_LINE_REJECTS_SQL + ") GROUP BY batch_no, reason")
+
 _COUNTRY_COLUMNS = (("customers", "country"), ("suppliers", "country"), ("employees", "country"),
                     ("order_headers", "ship_country"))
 

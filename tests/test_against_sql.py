@@ -26,6 +26,7 @@ CASES = [
     (jobs.shipper_logistics, products_sql.SHIPPER_LOGISTICS_SQL),
     (jobs.top_products_by_units, products_sql.TOP_PRODUCTS_BY_UNITS_SQL),
     (jobs.integrity_rejects, staging_sql.INTEGRITY_REJECTS_SQL),
+    (jobs.reject_trend, staging_sql.REJECT_TREND_SQL),
     (jobs.country_standardize, staging_sql.COUNTRY_STANDARDIZE_SQL),
     (jobs.country_mismatch, staging_sql.COUNTRY_MISMATCH_SQL),
     (jobs.conform_order_headers_job, staging_sql.CONFORM_ORDER_HEADERS_SQL),
