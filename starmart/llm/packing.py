@@ -10,10 +10,12 @@ passes through the driver, and no task needs all pieces of one length.
 
 from __future__ import annotations
 
+import base64
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +28,11 @@ from starmart.llm.common import tokenizer_file, written
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
           "part int, place_in_part long")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+
+
+#: How the vocabulary's tokenizer splits a text before it merges bytes
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordIds(dict):
@@ -36,37 +42,34 @@ class WordIds(dict):
     wherever it stands. The cache starts anew when it is full.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        ids = array("I", self.encode(" " + word)).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
     def document(self, text: str) -> bytes:
         """Ids of a whole text. Runs of spaces form tokens of their own, so texts that
         have them are encoded in one go."""
         if "  " in text:
-            return self.encode(text)
+            return array("I", self.encode(text)).tobytes()
         first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        return array("I", self.encode(first)).tobytes() + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)  # kept while a worker process lives
 def load_word_ids(vocabulary: str) -> WordIds:
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return WordIds(tokenizer)
+    """``vocabulary``: a file's lines, each a token in base 64 and its id, which is its rank."""
+    import tiktoken
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+    # Strings of special tokens in a text are ordinary text
+    return WordIds(tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary)
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -249,14 +252,14 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 0,
                    tokenizer_dir: str | None = None) -> DataFrame:
     """Cuts documents into pieces of at most ``capacity`` tokens and packs these.
 
-    Each document is its ids in the public vocabulary ``byte_bpe_50k.json`` and then
+    Each document is its ids in the public vocabulary ``byte_bpe_50k`` and then
     ``end_id``; a null text is empty, so it still takes one token. Only documents above
     the capacity are cut. Repeated rows are packed like any others. Columns other than
     doc_id and text are ignored; an empty table gives no pieces.
 
     Returns doc_id, piece, start, length, ids_crc32 and the piece's sequence_id and offset.
     """
-    with open(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as file:
+    with open(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir), encoding="utf-8") as file:
         vocabulary = file.read()
     pieces = written(tokenised_pieces(docs, vocabulary, capacity, end_id), "token-pieces")
 
