@@ -184,7 +184,7 @@ def labelled_sample(docs: DataFrame, usable: Column, per_language: int) -> list[
             .select("lang", "text").collect()]
 
 
-def identify_language(docs: DataFrame, usable: Column | None = None, per_language: int = 300,
+def identify_language(docs: DataFrame, usable: Column | None = None, per_language: int = 200,
                       tokenizer_dir: str | None = None) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` to every row, from its whole text alone.
 
