@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import written
 
-LEAF = 64
+LEAF = 256
 MOST_CHILDREN = 16
-NONE = np.iinfo(np.int64).min
 
 
 @dataclass
@@ -97,14 +96,16 @@ class DualTreeSearch:
         at, candidates = query.members, node.members
         score = self.queries[at] @ self.points[candidates].T
         score[self.query_rows[at][:, None] == self.point_rows[candidates][None, :]] = -np.inf
-        better = np.flatnonzero((score >= self.score[at, -1:]).any(axis=1))
-        if len(better):
-            rows = at[better]
-            scores = np.concatenate([self.score[rows], score[better]], axis=1)
-            found = np.concatenate([self.found[rows], np.broadcast_to(candidates, score[better].shape)], axis=1)
-            best = np.lexsort((self.ids[found], -scores))[:, :self.k]
-            self.score[rows] = np.take_along_axis(scores, best, 1)
-            self.found[rows] = np.take_along_axis(found, best, 1)
+        # Only what reaches a query's k-th score so far is merged with its results
+        asks, gives = np.nonzero(score >= self.score[at, -1:])
+        if len(asks):
+            rows = np.unique(asks)
+            owner = np.concatenate([np.repeat(rows, self.k), asks])
+            scores = np.concatenate([self.score[at[rows]].ravel(), score[asks, gives]])
+            found = np.concatenate([self.found[at[rows]].ravel(), candidates[gives]])
+            order = np.lexsort((self.ids[found], -scores, owner))
+            best = order[np.searchsorted(owner[order], rows)[:, None] + np.arange(self.k)]
+            self.score[at[rows]], self.found[at[rows]] = scores[best], found[best]
         query.worst = float(self.score[at, -1].min())
 
     def results(self) -> Iterator[tuple[int, int, int]]:
