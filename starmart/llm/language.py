@@ -76,7 +76,7 @@ class Pieces:
             if length == 1:
                 piece = np.where(piece < 0, self.count - 1, piece)
             whole = piece >= 0
-            found.append(np.stack([word[at], begin[at], begin[at] + length, piece], axis=1)[whole])
+            found.append(np.stack([word[at], begin[at], begin[at] + length, piece], axis=1)[whole].astype(np.int32))
             more = known & (left[at] > length)
             at, hashes = at[more], hashes[more]
         return np.concatenate(found) if found else np.empty((0, 4), int)
@@ -157,19 +157,22 @@ def train(samples: list[tuple[str, str]], pieces: Pieces, rounds: int = 4) -> La
     counts = [Counter() for _ in languages]
     for lang, text in samples:
         counts[languages.index(lang)].update(c for w in words_of(text) for c in chunks(w))
-    words = sorted(set().union(*counts))
-    times = np.array([[c[w] for c in counts] for w in words], float).reshape(-1, len(languages))
-    spans = pieces.spans(words)
-    size = np.array([len(w) for w in words], int)
+    words, lots = sorted(set().union(*counts)), []
+    for at in range(0, len(words), 5000):  # in lots, so that memory stays small
+        some = words[at:at + 5000]
+        lots.append((pieces.spans(some), np.array([len(w) for w in some], int),
+                     np.array([[c[w] for c in counts] for w in some], float)))
     chance = np.full((len(pieces), len(languages)), 1 / len(pieces))
-    for _ in range(rounds if words else 0):
-        before, after = forward(spans, size, chance), forward(spans, size, chance, ends=True)
-        total = before[np.arange(len(words)), size]
-        used = (before[spans[:, 0], spans[:, 1]] * chance[spans[:, 3]] * after[spans[:, 0], spans[:, 2]]
-                * (times / total)[spans[:, 0]])
-        for language in range(len(languages)):
-            expected = np.bincount(spans[:, 3], used[:, language], len(pieces)) + 0.01  # no piece is impossible
-            chance[:, language] = expected / expected.sum()
+    for _ in range(rounds):
+        expected = np.full(chance.shape, 0.01)  # no piece is impossible
+        for spans, size, times in lots:
+            before, after = forward(spans, size, chance), forward(spans, size, chance, ends=True)
+            total = before[np.arange(len(size)), size]
+            used = (before[spans[:, 0], spans[:, 1]] * chance[spans[:, 3]] * after[spans[:, 0], spans[:, 2]]
+                    * (times / total)[spans[:, 0]])
+            for language in range(len(languages)):
+                expected[:, language] += np.bincount(spans[:, 3], used[:, language], len(pieces))
+        chance = expected / expected.sum(axis=0)
     return LanguageModel(languages, pieces, chance)
 
 
