@@ -508,7 +508,8 @@ def late_shipment_model(spark: SparkSession, root: str) -> DataFrame:
 
 def _published(spark: SparkSession, root: str) -> LoadedWarehouse:
     wh = warehouse(spark, root)
-    if not wh.store.finished("products/monthly_sales"):
+    if not all(wh.store.finished(f"products/{name}") for name in
+               ("monthly_sales", "employee_performance", "shipper_logistics")):
         publish_products(spark, wh.store, wh.merged.star)
     return wh
 

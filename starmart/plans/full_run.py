@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import mart
 from starmart.plans.pipeline import (LoadedWarehouse, Recorder, initial_load, merge_deltas,
                                      publish_products)
-from starmart.plans.remediation_run import history_for_repair, remediation_input, run_repairs
+from starmart.plans.remediation_run import (history_for_repair, remediation_input, run_repairs,
+                                            with_repaired_deltas)
 from starmart.plans.store import Store
-from starmart.sources.raw import first_batch_view
+from starmart.sources.raw import batch_rows
 
 
 def run_full(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> LoadedWarehouse:
@@ -30,7 +31,7 @@ def run_full(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> Lo
         "remaining AS failed_rows", "CAST(NULL AS BIGINT) AS total_rows",
         "CAST(remaining AS DOUBLE) AS value", "'left after repairs' AS details"))
     rec.end(run_id, "remediation", "SUCCEEDED")
-    merged = merge_deltas(spark, raw, store, star, recorder=rec)
+    merged = merge_deltas(spark, with_repaired_deltas(raw, repairs.repaired), store, star, recorder=rec)
     publish_products(spark, store, merged.star, recorder=rec)
     return LoadedWarehouse(store, integrity, star, merged)
 
@@ -38,10 +39,11 @@ def run_full(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> Lo
 def census(loaded: LoadedWarehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table of the staging, integrity, warehouse and product layers."""
     store = loaded.store
-    batch1 = first_batch_view(raw, 1)
     tables: dict = {}
-    for name, df in batch1.items():
-        tables[("staging", name)] = df
+    for name in raw:
+        staged = store.read_or_none(f"staging/{name}")
+        tables[("staging", name)] = (batch_rows(staged, 1) if staged is not None and "batch_no" in staged.columns
+                                     else staged)
     for name, df in loaded.integrity.accepted.items():
         tables[("integrity", name)] = df
     final = loaded.merged.star if loaded.merged else loaded.initial

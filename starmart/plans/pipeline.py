@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -82,6 +83,17 @@ class Recorder:
         self.store.append("mart/run_events", mart.run_event(self.spark, run_id, process, "end",
                                                             self.clock(), status, comment))
 
+    @contextmanager
+    def failures(self, run_id: str, process: str):
+        """Ends the run as FAILED, with the error, if what it encloses raises one."""
+        try:
+            yield
+        except GateFailed:  # already recorded with its reason
+            raise
+        except Exception as error:
+            self.end(run_id, process, "FAILED", f"{type(error).__name__}: {error}"[:500])
+            raise
+
     def indicators(self, run_id: str, stage: str, checks: DataFrame) -> None:
         self.store.append("mart/indicators", mart.indicator_rows(checks, run_id, stage))
 
@@ -100,44 +112,45 @@ def initial_load(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
     """Batch 1 from raw tables to the star schema, stopping on a failed gate."""
     rec = recorder or Recorder(spark, store)
     run_id = rec.start("initial_load")
-    batch1 = first_batch_view(raw, 1)
-    staged = in_parallel({
-        "conversions": lambda: rec.metrics(run_id, conversion_report(batch1).select(
-            F.concat_ws(".", "table_name", "column_name").alias("entity"),
-            F.lit("failed_conversions").alias("metric"), F.col("failed").alias("value"))),
-        "staging": lambda: rec.indicators(run_id, "staging", suites.staging_suite(batch1)),
-        "integrity": lambda: stored_integrity(raw, store),
-        "staged": lambda: stage_tables(spark, raw, store, rec, run_id),
-    })
-    integrity = staged["integrity"]
-    partial = any(s != "STAGED" for s in staged["staged"].values())
-    accepted = integrity.accepted
-    sources = {name: batch1[name] for name in
-               ("customers", "order_headers", "order_details", "products", "suppliers",
-                "employees", "employee_territories", "territories", "categories", "shippers")}
-    checked = in_parallel({
-        "integrity": lambda: rec.indicators(run_id, "integrity", union_all([
-            suites.integrity_suite(accepted), count_reconcile(sources, accepted)])),
-        "gate": lambda: store.put("checks/ingestion_gate", suites.ingestion_gate(accepted)),
-        "counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
-            {f"accepted.{n}": accepted[n] for n in sources})),
-    })
-    gate = checked["gate"]
-    rec.indicators(run_id, "gate", gate)
-    if not suites.gate_passed(gate):
-        rec.end(run_id, "initial_load", "FAILED", "ingestion gate failed")
-        raise GateFailed("ingestion gate failed; the star schema was not loaded")
-    star = stored_star(accepted, store, load_date)
-    in_parallel({
-        "integration": lambda: rec.indicators(
-            run_id, "integration", suites.integration_suite(star.facts, accepted["order_details"])),
-        "counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
-            {**star.dims, "fact_sales": star.facts})),
-    })
-    rec.register(WAREHOUSE_ENTRIES + MART_ENTRIES)
-    rec.end(run_id, "initial_load", "PARTIAL" if partial else "SUCCEEDED",
-            "some tables failed to stage" if partial else "")
-    return integrity, star
+    with rec.failures(run_id, "initial_load"):
+        batch1 = first_batch_view(raw, 1)
+        staged = in_parallel({
+            "conversions": lambda: rec.metrics(run_id, conversion_report(batch1).select(
+                F.concat_ws(".", "table_name", "column_name").alias("entity"),
+                F.lit("failed_conversions").alias("metric"), F.col("failed").alias("value"))),
+            "staging": lambda: rec.indicators(run_id, "staging", suites.staging_suite(batch1)),
+            "integrity": lambda: stored_integrity(raw, store),
+            "staged": lambda: stage_tables(spark, raw, store, rec, run_id),
+        })
+        integrity = staged["integrity"]
+        failed = [f"{name} {status}" for name, status in staged["staged"].items() if status != "STAGED"]
+        accepted = integrity.accepted
+        sources = {name: batch1[name] for name in
+                   ("customers", "order_headers", "order_details", "products", "suppliers",
+                    "employees", "employee_territories", "territories", "categories", "shippers")}
+        checked = in_parallel({
+            "integrity": lambda: rec.indicators(run_id, "integrity", union_all([
+                suites.integrity_suite(accepted), count_reconcile(sources, accepted)])),
+            "gate": lambda: store.put("checks/ingestion_gate", suites.ingestion_gate(accepted)),
+            "counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
+                {f"accepted.{n}": accepted[n] for n in sources})),
+        })
+        gate = checked["gate"]
+        rec.indicators(run_id, "gate", gate)
+        if not suites.gate_passed(gate):
+            rec.end(run_id, "initial_load", "FAILED", "ingestion gate failed")
+            raise GateFailed("ingestion gate failed; the star schema was not loaded")
+        star = stored_star(accepted, store, load_date)
+        in_parallel({
+            "integration": lambda: rec.indicators(
+                run_id, "integration", suites.integration_suite(star.facts, accepted["order_details"])),
+            "counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
+                {**star.dims, "fact_sales": star.facts})),
+        })
+        rec.register(WAREHOUSE_ENTRIES + MART_ENTRIES)
+        rec.end(run_id, "initial_load", "PARTIAL" if failed else "SUCCEEDED",
+                "; ".join(failed))
+        return integrity, star
 
 
 def merge_counts(merged: MergedWarehouse) -> DataFrame:
@@ -164,30 +177,31 @@ def merge_deltas(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
     """Apply the delta batches in order, with availability and post-merge checks."""
     rec = recorder or Recorder(spark, store)
     run_id = rec.start("incremental_merge")
-    availability = store.put("checks/delta_availability", suites.delta_availability(raw, tuple(as_of)))
-    rec.indicators(run_id, "availability", availability.select(
-        F.lit("availability").alias("check"),
-        F.concat("table_name", F.lit(":batch_"), F.col("batch_no").cast("string")).alias("entity"),
-        "status", F.when(F.col("status") == "PASS", "LOW").otherwise("MEDIUM").alias("severity"),
-        F.lit(0).cast("bigint").alias("failed_rows"), F.col("rows").alias("total_rows"),
-        F.col("rows").cast("double").alias("value"), F.lit("rows delivered").alias("details")))
-    tasks = {f"suite_{b}": (lambda b=b: rec.indicators(run_id, f"delta_batch_{b}",
-                                                       suites.delta_suite(raw, b)))
-             for b in sorted(as_of)}
-    tasks["merge"] = lambda: merge_batches(star, raw, as_of, store)
-    merged = in_parallel(tasks)["merge"]
-    final = merged.star
-    in_parallel({
-        "post": lambda: rec.indicators(run_id, "post_update", union_all([
-            suites.post_update_suite(final.facts, final.dims["dim_customer"]),
-            suites.check_scd2(final.dims["dim_customer"])])),
-        "merge_counts": lambda: rec.metrics(run_id, merge_counts(merged)),
-        "row_counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
-            {**final.dims, "fact_sales": final.facts})),
-    })
-    rec.register(WAREHOUSE_ENTRIES)
-    rec.end(run_id, "incremental_merge", "SUCCEEDED")
-    return merged
+    with rec.failures(run_id, "incremental_merge"):
+        availability = store.put("checks/delta_availability", suites.delta_availability(raw, tuple(as_of)))
+        rec.indicators(run_id, "availability", availability.select(
+            F.lit("availability").alias("check"),
+            F.concat("table_name", F.lit(":batch_"), F.col("batch_no").cast("string")).alias("entity"),
+            "status", F.when(F.col("status") == "PASS", "LOW").otherwise("MEDIUM").alias("severity"),
+            F.lit(0).cast("bigint").alias("failed_rows"), F.col("rows").alias("total_rows"),
+            F.col("rows").cast("double").alias("value"), F.lit("rows delivered").alias("details")))
+        tasks = {f"suite_{b}": (lambda b=b: rec.indicators(run_id, f"delta_batch_{b}",
+                                                           suites.delta_suite(raw, b)))
+                 for b in sorted(as_of)}
+        tasks["merge"] = lambda: merge_batches(star, raw, as_of, store)
+        merged = in_parallel(tasks)["merge"]
+        final = merged.star
+        in_parallel({
+            "post": lambda: rec.indicators(run_id, "post_update", union_all([
+                suites.post_update_suite(final.facts, final.dims["dim_customer"]),
+                suites.check_scd2(final.dims["dim_customer"])])),
+            "merge_counts": lambda: rec.metrics(run_id, merge_counts(merged)),
+            "row_counts": lambda: rec.metrics(run_id, mart.row_count_metrics(
+                {**final.dims, "fact_sales": final.facts})),
+        })
+        rec.register(WAREHOUSE_ENTRIES)
+        rec.end(run_id, "incremental_merge", "SUCCEEDED")
+        return merged
 
 
 def product_frames(star: Star) -> dict[str, DataFrame]:
@@ -247,8 +261,8 @@ def stage_tables(spark: SparkSession, raw: Mapping[str, DataFrame], store: Store
             parts = ("batch_no",) if "batch_no" in df.columns else ()
             store.put(f"staging/{name}", df, partition_by=parts)
             return "STAGED"
-        except Exception:
-            return "FAILED"
+        except Exception as error:
+            return f"FAILED, {type(error).__name__}: {error}"[:300]
 
     statuses = in_parallel({name: (lambda n=name: write(n)) for name in typed})
     staged = {f"staging.{n}": store.get(f"staging/{n}") for n, s in statuses.items() if s == "STAGED"}

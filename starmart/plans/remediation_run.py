@@ -123,7 +123,11 @@ def run_repairs(inp: RemediationInput, store=None) -> RemediationResult:
                             "inherit_customer"))
 
     faxes = rem.fill_fax(inp.suppliers, inp.customers)
-    audits.append(rem.audit(faxes, "contact", F.col("entity"), F.col("party_key"), "fax",
+    # A customer delivered with several countries has a fax for each, but one audit row
+    one_fax = (faxes.groupBy("entity", "party_key")
+               .agg(F.min_by(F.struct("old_fax", "new_fax"), F.struct("country", "new_fax")).alias("r"))
+               .select("entity", "party_key", "r.*"))
+    audits.append(rem.audit(one_fax, "contact", F.col("entity"), F.col("party_key"), "fax",
                             F.col("old_fax"), F.col("new_fax"), "country_mask"))
     pages = rem.fill_homepage(inp.suppliers)
     audits.append(rem.audit(pages, "contact", "suppliers", F.col("supplier_id"), "home_page",
@@ -208,3 +212,14 @@ def _apply_wages(country_facts: DataFrame, wages: DataFrame) -> DataFrame:
     out = country_facts.join(fix, country_facts["country"] == fix["_c"], "left")
     return out.select(*[F.coalesce("_w", "minimum_wage").alias(c) if c == "minimum_wage" else F.col(c)
                         for c in country_facts.columns])
+
+
+def with_repaired_deltas(raw: Mapping[str, DataFrame], repaired: RemediationInput) -> dict[str, DataFrame]:
+    """The raw tables with the later batches of customers and order headers as repaired."""
+    def later(name: str, rows: DataFrame) -> DataFrame:
+        first = raw[name].filter(F.col("batch_no") == 1)
+        return first.unionByName(rows.select(*(F.col(f.name).cast(f.dataType) for f in raw[name].schema)))
+
+    customers = repaired.delta_customers.withColumn("country", F.col("delivered_country"))
+    return {**raw, "customers": later("customers", customers),
+            "order_headers": later("order_headers", repaired.delta_headers)}
