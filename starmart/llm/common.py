@@ -48,5 +48,9 @@ def unpacked(df: DataFrame, columns: list[str], made: list[str]) -> DataFrame:
 
 
 def with_fields(df: DataFrame, made: Column, names: list[str]) -> DataFrame:
-    """``df`` with the fields of the struct ``made`` as columns; they replace any of their names."""
+    """``df`` with the fields of the struct ``made`` as columns; they replace any of their names.
+
+    A Python function in ``made`` should be declared nondeterministic. Otherwise a filter on
+    its result makes Spark call it twice for each row.
+    """
     return unpacked(df.select(packed_row(df), made.alias("made")), df.columns, names)

@@ -23,7 +23,7 @@ from starmart.llm.common import tokenizer_file, unit_hash, with_fields
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"  # marks a word's first piece in the vocabulary
 LONGEST_WORD = 24  # longer words are cut, so that no probability underflows
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 UNDETERMINED = "und"
 
 
@@ -213,4 +213,4 @@ def identify_language(docs: DataFrame, usable: Column | None = None, per_languag
                 certain += some[1]
             yield pd.DataFrame({"lang_pred": labels, "score": certain})
 
-    return with_fields(docs, predict(F.col("text").cast("string")), ["lang_pred", "score"])
+    return with_fields(docs, predict.asNondeterministic()(F.col("text").cast("string")), ["lang_pred", "score"])

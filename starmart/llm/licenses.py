@@ -156,4 +156,4 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         for texts in batches:
             yield pd.Series([[dict(zip(names, x, strict=True)) for x in scanner.scan(t)] for t in texts], dtype=object)
 
-    return with_fields(docs, F.struct(scan(F.col("text").cast("string")).alias("licenses")), ["licenses"])
+    return with_fields(docs, F.struct(scan.asNondeterministic()(F.col("text").cast("string")).alias("licenses")), ["licenses"])

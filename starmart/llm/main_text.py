@@ -204,5 +204,5 @@ def extract_main_text(pages: DataFrame, labelled: list[str] | None = None) -> Da
         for some in batches:
             yield some.map(model.value.main_text, na_action=None)
 
-    found = with_fields(pages, F.struct(extract(F.col("html").cast("string")).alias("text")), ["text"])
+    found = with_fields(pages, F.struct(extract.asNondeterministic()(F.col("html").cast("string")).alias("text")), ["text"])
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -207,4 +207,4 @@ def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
             done = [(None, {}) if t is None else names.replace(t, restore) for t in texts]
             yield pd.DataFrame({"text": [t for t, _ in done], "replaced": [c for _, c in done]})
 
-    return with_fields(docs, change(F.col("text").cast("string")), ["text", "replaced"])
+    return with_fields(docs, change.asNondeterministic()(F.col("text").cast("string")), ["text", "replaced"])
