@@ -86,7 +86,7 @@ def line_places(docs: DataFrame, min_chars: int) -> DataFrame:
 def candidate_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """node, line, keys: text and shared keys of the lines that have all but one segment in
     common with another line."""
-    # Dealt out once, for both the count and the join
+    # Dealt out as they are: partial minima and maxima would take more room than the rows
     keys = lines.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     found = keys.join(shared, "key", "left_semi").groupBy("node").agg(F.collect_set("key").alias("keys"))
