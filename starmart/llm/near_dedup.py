@@ -6,9 +6,10 @@
 3. In each bucket every class is compared with two of its members, not with all, and
    the links that hold on the full sets are joined to components.
 4. Only buckets that still hold several components can hide a link. There, classes
-   outside the bucket's main component are compared with those of other components.
+   outside the bucket's main component are held against those of other components by
+   two short sketches, and only pairs that these can't rule out are compared in full.
 
-So a group of n near copies costs about n comparisons, and no link between
+So a group of n near copies costs about n full comparisons, and no link between
 components goes untested.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.common import written
@@ -28,6 +29,7 @@ from starmart.llm.components import connected_components
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, made odd
 CACHED_WORDS = 300_000
 SKETCH_WORDS = 4
+PARITY_BITS = 10  # a parity sketch has 2**10 bits
 
 
 class WordHashes(dict):
@@ -83,21 +85,31 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1024 cells that shingles fall into: whether their number is odd.
+
+    A cell differs between two sets only if one of them has a shingle there that the other
+    lacks. So the differing cells never outnumber the shingles that only one set has.
+    """
+    cells = (shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=1 << PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """For every row: doc_id, text_hash, n_shingles, set_id (equal for equal sets; null if
-    empty), the keys of its bands, and a sketch of 256 bits, more of which agree the more
-    alike two sets are."""
+    empty), the keys of its bands, a sketch of 256 bits, more of which agree the more
+    alike two sets are, and the set's parities."""
     family = hash_family(bands * rows)
     numbers = np.arange(1, bands + 1, dtype=np.uint64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, set_ids, keys, sketches = [], [], [], []
+            sizes, set_ids, keys, sketches, parity = [], [], [], [], []
             for text in batch["text"]:
                 found = shingle_hashes(text.as_py(), width)
                 sizes.append(len(found))
                 if not len(found):
-                    set_ids.append(None), keys.append([]), sketches.append([])
+                    set_ids.append(None), keys.append([]), sketches.append([]), parity.append([])
                     continue
                 set_ids.append(xxhash.xxh3_128_digest(found.tobytes()))
                 low = minima(found, family).astype(np.uint64)
@@ -107,13 +119,15 @@ def signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                 keys.append(key.view(np.int64))
                 bits = (mix64(low + MULTIPLIER) >> np.uint64(63))[:64 * SKETCH_WORDS]
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                parity.append(parities(found))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "bands", "sketch"])
+                 *(pa.array(column, pa.list_(pa.int64())) for column in (keys, sketches, parity))],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "bands", "sketch", "parities"])
 
     return identified(docs).mapInArrow(
-        sign, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>, sketch array<long>")
+        sign, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>, sketch array<long>, "
+              "parities array<long>")
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -150,15 +164,22 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
         "a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def could_be_alike(percent: int):
-    """What two sets that are ``percent`` alike satisfy: sizes, and all but certainly the
-    sketches. A bit differs with probability (1 - similarity) / 2; the limit lies seven
-    standard deviations above the mean."""
+def differing_bits(column: str, words: int) -> Column:
+    return sum((F.bit_count(F.col(f"x.{column}")[k].bitwiseXOR(F.col(f"y.{column}")[k])) for k in range(words)), F.lit(0))
+
+
+def could_be_alike(percent: int) -> Column:
+    """What two sets that are ``percent`` alike satisfy.
+
+    Sizes and parities: always. They rule out nearly all other pairs of up to about a
+    thousand shingles. The sketches, for longer sets: all but certainly. A bit differs with
+    probability (1 - similarity) / 2; the limit lies seven standard deviations above the mean.
+    """
     n, p = 64 * SKETCH_WORDS, (1 - percent / 100) / 2
-    differing = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k]))
-                     for k in range(SKETCH_WORDS)), F.lit(0))
     return ((100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-            & (differing <= n * p + 7 * (n * p * (1 - p)) ** 0.5))
+            & (differing_bits("sketch", SKETCH_WORDS) <= n * p + 7 * (n * p * (1 - p)) ** 0.5)
+            & ((100 + percent) * differing_bits("parities", (1 << PARITY_BITS) // 64)
+               <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))))
 
 
 def hidden_pairs(buckets: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -172,7 +193,7 @@ def hidden_pairs(buckets: DataFrame, classes: DataFrame, components: DataFrame,
     largest = (found.groupBy("band", "component").count().groupBy("band")
                .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
                .where("components > 1").drop("components"))
-    members = written(found.join(largest, "band").join(classes.select("node", "n_shingles", "sketch"), "node"),
+    members = written(found.join(largest, "band").join(classes.select("node", "n_shingles", "sketch", "parities"), "node"),
                       "open-buckets")
     return (members.where("component != largest").alias("x").join(
         members.alias("y"),
@@ -201,7 +222,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         signed.where("set_id is not null").groupBy("set_id")
         .agg(F.min("doc_id").alias("lowest_doc"), F.min(F.struct("doc_id", "text_hash")).alias("sample"),
              F.first("n_shingles").alias("n_shingles"),
-             F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+             *(F.first(name).alias(name) for name in ("bands", "sketch", "parities")))
         .withColumn("node", F.monotonically_increasing_id()), "text-classes")
 
     members = classes.select("node", F.explode("bands").alias("band"))
