@@ -21,6 +21,7 @@ from starmart.operators.facts import fact_output, fact_sales
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.merge import delta_customers, detect_changes
 from starmart.plans.pipeline import LoadedWarehouse, build_warehouse, merge_counts, publish_products
+from starmart.plans.store import Store
 from starmart.session import new_workspace
 from starmart.sources.conform import conform_country_facts, conform_order_headers, conversion_report
 from starmart.sources.raw import Tables, first_batch_view, read_tables
@@ -563,3 +564,55 @@ def employee_territory_coverage(spark: SparkSession, root: str) -> DataFrame:
     acc = warehouse(spark, root).integrity.accepted
     return products.territory_coverage(acc["employees"], acc["employee_territories"],
                                        acc["territories"])
+
+
+def uncovered_territories(spark: SparkSession, root: str) -> DataFrame:
+    """Territories that no accepted employee covers, per sales region."""
+    from starmart.operators import coverage
+    raw = raw_tables(spark, root)
+    return coverage.uncovered_territories(raw["territories"], raw["employee_territories"],
+                                          warehouse(spark, root).integrity.accepted["employees"])
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered sales value by batch and outcome; the quality mart gets a warning for each
+    batch whose loaded amount differs from the delivered one."""
+    from starmart.operators import coverage
+    from starmart.plans.pipeline import Recorder
+    wh = warehouse(spark, root)
+    found = Store(spark, new_workspace(spark, "reconciliation")).put("revenue", coverage.revenue_reconciliation(
+        raw_tables(spark, root)["order_details"], wh.merged.star.facts, wh.integrity.rejects,
+        delta_line_rejects(spark, root)))
+    recorder = Recorder(spark, wh.store)
+    run_id = recorder.start("revenue_reconciliation")
+    with recorder.failures(run_id, "revenue_reconciliation"):
+        recorder.indicators(run_id, "reconciliation", found.where(
+            "outcome = 'loaded' AND delivered_amount != loaded_amount").selectExpr(
+            "'revenue_reconciliation' AS check", "concat('batch_', batch_no) AS entity", "'WARNING' AS status",
+            "'HIGH' AS severity", "lines AS failed_rows", "lines AS total_rows",
+            "loaded_amount - delivered_amount AS value", "'loaded less delivered amount' AS details"))
+        recorder.end(run_id, "revenue_reconciliation", "SUCCEEDED")
+    return found
+
+
+def customer_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer version from the change feed, written beside the changes set aside
+    for want of a usable date."""
+    from starmart.operators import history
+    store = Store(spark, new_workspace(spark, "customer-history"))
+    dated, undated = history.dated_changes(read_tables(spark, root, ["customer_changes"])["customer_changes"])
+    store.put("quarantine/customer_changes", undated)
+    return store.put("customer_history", history.customer_history(dated))
+
+
+def customer_version_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales fact with the customer version valid on its order date."""
+    from starmart.operators.history import facts_as_of
+    star = warehouse(spark, root).merged.star
+    return facts_as_of(star.facts, star.dims["dim_customer"], customer_change_history(spark, root))
+
+
+def field_change_memory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of customers, orders and order lines that a later batch changed."""
+    from starmart.operators.history import remember_changes
+    return remember_changes(raw_tables(spark, root), warehouse(spark, root).store)
