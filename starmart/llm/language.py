@@ -23,7 +23,7 @@ from starmart.llm.common import tokenizer_file, unit_hash, with_fields
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"  # marks a word's first piece in the vocabulary
 LONGEST_WORD = 24  # longer words are cut, so that no probability underflows
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 UNDETERMINED = "und"
 
 

@@ -30,7 +30,7 @@ class WordFeatures(dict):
     """A feature number for each word; starts anew when it is full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 100_000:
             self.clear()
         value = self[word] = zlib.crc32(word) % FEATURES
         return value

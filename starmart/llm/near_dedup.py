@@ -27,7 +27,7 @@ from starmart.llm.common import written
 from starmart.llm.components import connected_components
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, made odd
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 SKETCH_WORDS = 4
 PARITY_BITS = 10  # a parity sketch has 2**10 bits
 

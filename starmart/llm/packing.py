@@ -28,7 +28,7 @@ from starmart.llm.common import tokenizer_file, written
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
           "part int, place_in_part long")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes
