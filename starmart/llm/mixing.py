@@ -1,8 +1,9 @@
 """Mixes sources to target weights by iterative proportional fitting.
 
 Documents fall into cells of one source, language and topic each. The cells' token weights
-are scaled to each target marginal in turn until all hold at once (raking), and each
-document is then drawn with the probability that its cell's new weight asks for.
+are scaled to each target marginal in turn until all hold at once (raking), without asking
+any cell for more than it holds. Each document is then drawn with the probability that its
+cell's new weight and the token budget ask for.
 
 Topics come from the text: hashed word counts, freed of their language's average, are
 grouped by spherical k-means.
@@ -102,34 +103,60 @@ def tempered_targets(weights: Mapping[str, float], power: float) -> dict[str, fl
     return {k: w / sum(raised.values()) for k, w in raised.items()}
 
 
-def rake(cells: Mapping[tuple, float], targets: list[Mapping[str, float]],
+def scales(weight: np.ndarray, most: np.ndarray, index: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each group in ``index``, the factor by which its weights, each held at ``most``, add
+    up to ``wanted``. A group that holds no more than that gets the factor that fills it."""
+    full, factor = np.zeros(len(weight), bool), np.zeros(len(wanted))
+    while True:
+        open_weight = np.bincount(index, np.where(full, 0.0, weight), len(wanted))
+        missing = wanted - np.bincount(index, np.where(full, most, 0.0), len(wanted))
+        # It only grows, so what is full stays full
+        factor = np.maximum(factor, np.divide(missing, open_weight, out=np.zeros(len(wanted)), where=open_weight > 0))
+        more = ~full & (weight * factor[index] >= most)
+        if not more.any():
+            return factor
+        full |= more
+
+
+def rake(cells: Mapping[tuple, float], targets: list[Mapping[str, float]], budget: float = 0.0,
          tolerance: float = 1e-9, rounds: int = 1000) -> dict[tuple, float]:
     """Scales the cells' weights until their share in each dimension is its target.
 
     Values of a dimension that have a target but no cell are left out, and the others'
     targets grow in proportion. Weights sum to 1.
+
+    With a ``budget``, the weights are shares of it, and no cell gives more than it holds.
+    What a value or a cell can't give is asked of the others in proportion. The weights sum
+    to less than 1 only if all cells with a target together hold less than the budget.
     """
-    keys = [k for k, w in cells.items() if w > 0]
-    weight = np.array([cells[k] for k in keys], float)
-    weight /= max(weight.sum(), 1e-300)
+    wanted = [k for k, w in cells.items() if w > 0 and all(t.get(v, 0.0) > 0 for v, t in zip(k, targets, strict=True))]
+    if not wanted:
+        return {}
+    held = np.array([cells[k] for k in wanted], float)
+    most = held / budget if budget else np.full(len(held), np.inf)
+    weight = held / held.sum()
     sides = []
     for d, target in enumerate(targets):
-        values = sorted({k[d] for k in keys})
-        share = np.array([target.get(v, 0.0) for v in values])
-        sides.append((np.array([values.index(k[d]) for k in keys], int), share / max(share.sum(), 1e-300)))
-    for _ in range(rounds if keys else 0):
+        number = {v: n for n, v in enumerate(sorted({k[d] for k in wanted}))}
+        index = np.array([number[k[d]] for k in wanted])
+        share = np.array([target[v] for v in number], float)
+        room = np.bincount(index, most)
+        share *= scales(share, room, np.zeros(len(share), int), np.array([min(1.0, room.sum())]))
+        sides.append((index, np.minimum(share, room)))
+    for _ in range(rounds):
         worst = 0.0
         for index, share in sides:
-            now = np.bincount(index, weight, len(share))
+            now = np.bincount(index, np.minimum(weight, most), len(share))
             worst = max(worst, np.abs(now - share).max())
-            weight *= np.divide(share, now, out=np.zeros_like(share), where=now > 0)[index]
+            weight = np.clip(weight * scales(weight, most, index, share)[index], 1e-200, 1e200)
         if worst < tolerance:
             break
-    return dict(zip(keys, weight.tolist(), strict=True))
+    return dict(zip(wanted, np.minimum(weight, most).tolist(), strict=True))
 
 
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.7,
-                topics: int = 8, sample_size: int = 4000, most_values: int = 1000, seed: int = 7) -> DataFrame:
+                topics: int = 8, sample_size: int = 4000, most_values: int = 1000, seed: int = 7,
+                budget: float = 0.4) -> DataFrame:
     """Draws documents so that tokens follow target shares by source, language and topic.
 
     ``targets`` maps "source", "lang" and "topic" to shares; a dimension without targets
@@ -137,10 +164,14 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
     of a dimension have cells of their own; all others form one value, "(other)", and share
     its weight, as do nulls. So the table of cells has a bound, whatever the input.
 
+    ``budget`` is the share of all tokens to draw. No document is drawn twice: a cell that is
+    asked for more than it holds gives all its documents, and the others make up for it. So a
+    rare value falls short of its target instead of shrinking the whole mixture. A larger
+    budget leaves less room to raise small values.
+
     Returns for every row: doc_id, source, lang, topic, n_tokens (words), weight (the factor
-    its cell's tokens get), probability and sampled. The highest probability is 1, so no
-    document is needed twice. The draw hashes doc_id and seed: it is the same in every run,
-    and rows that repeat an id share it. Texts without words have no tokens, and go with
+    its cell's share of the tokens gets), probability and sampled. The draw hashes doc_id and
+    seed: it is the same in every run, and rows that repeat an id share it. Texts without words have no tokens, and go with
     their cell; null ids are drawn alike.
     """
     targets = dict(targets or {})
@@ -161,12 +192,11 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
             tokens[cell[k]] += n
         sides.append(targets.get(d) or tempered_targets(tokens, power))
     total = sum(cells.values())
-    weights = {cell: w * total / cells[cell] for cell, w in rake(cells, sides).items()}
-    highest = max(weights.values(), default=1.0)
+    weights = {cell: w * total / cells[cell] for cell, w in rake(cells, sides, budget * total).items()}
     table = docs.sparkSession.createDataFrame(
         [(*cell, weights.get(cell, 0.0)) for cell in cells],
         "source_cell string, lang_cell string, topic_cell string, weight double")
     judged = rows.join(F.broadcast(table), [value[d] == F.col(f"{d}_cell") for d in DIMENSIONS])
-    probability = F.col("weight") / F.lit(highest)
+    probability = F.least(F.col("weight") * F.lit(float(budget)), F.lit(1.0))
     return judged.select("doc_id", *DIMENSIONS, "n_tokens", "weight", probability.alias("probability"),
                          (unit_hash(F.col("doc_id"), seed=seed) < probability).alias("sampled"))

@@ -91,6 +91,25 @@ def test_rake_meets_every_target():
             assert sum(w for k, w in fitted.items() if k[d] == value) == pytest.approx(share, abs=1e-8)
 
 
+def test_rare_cells_leave_the_budget_alone():
+    cells = {("hot", "x"): 700_000.0, ("b", "x"): 200_000.0, ("b", "y"): 99_999.0, ("rare", "y"): 1.0}
+    sides = [{"hot": 0.5, "b": 0.4, "rare": 0.1}, {"x": 0.8, "y": 0.2}]
+    drawn = {k: w * 400_000 for k, w in rake(cells, sides, 400_000).items()}
+    assert sum(drawn.values()) == pytest.approx(400_000)
+    assert all(n <= cells[k] * (1 + 1e-9) for k, n in drawn.items())
+    assert drawn["rare", "y"] == pytest.approx(1)
+    assert drawn["hot", "x"] == pytest.approx(399_999 * 5 / 9, rel=1e-6)
+    assert drawn["b", "y"] + drawn["rare", "y"] == pytest.approx(80_000)
+    assert rake(cells, sides, 2_000_000) == pytest.approx({k: n / 2_000_000 for k, n in cells.items()})
+
+
+def test_mixture_keeps_its_budget_beside_a_tiny_source(spark):
+    rows = [(k, "one two three four five six seven eight nine ten " * 10, "en", "hot" if k % 3 else "other") for k in range(3000)]
+    docs = spark.createDataFrame([*rows, (3000, "tiny", "la", "rare")], "doc_id long, text string, lang string, source string")
+    found = mix_sources(docs).agg(F.sum(F.col("probability") * F.col("n_tokens")) / F.sum("n_tokens")).first()[0]
+    assert found == pytest.approx(0.4, abs=1e-6)
+
+
 def test_mixture_expects_the_target_shares(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     target = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
