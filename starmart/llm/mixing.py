@@ -12,18 +12,21 @@ grouped by spherical k-means.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.common import unit_hash, written
 
 OTHER = "(other)"
 FEATURES = 512
+UNIT = 1 << 30  # vectors are added in parts of this size
 DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -45,56 +48,130 @@ def word_counts(text: str | None) -> np.ndarray:
     return np.bincount(np.fromiter(map(WORD_FEATURES.__getitem__, words), int, len(words)), minlength=FEATURES)
 
 
+@dataclass
 class TopicModel:
-    """Spherical k-means over damped word counts, relative to each language's average."""
-
-    def __init__(self, sample: list[tuple[str | None, str | None]], topics: int, rounds: int = 15):
-        counts = np.array([word_counts(t) for _, t in sample], float).reshape(-1, FEATURES)
-        self.weight = np.log((1 + len(sample)) / (1 + (counts > 0).sum(axis=0)))  # rare words say more
-        vectors = self.scaled(counts)
-        langs = [lang for lang, _ in sample]
-        self.average = {lang: vectors[[x == lang for x in langs]].mean(axis=0) for lang in set(langs)}
-        self.centres = np.zeros((topics, FEATURES))
-        if len(sample):
-            points = self.relative(langs, vectors)
-            self.centres[:] = points[np.random.default_rng(0).choice(len(points), topics, replace=len(points) < topics)]
-            for _ in range(rounds):
-                nearest = (points @ self.centres.T).argmax(axis=1)
-                for k in range(topics):
-                    if (nearest == k).any():
-                        mean = points[nearest == k].mean(axis=0)
-                        self.centres[k] = mean / max(np.linalg.norm(mean), 1e-12)
-
-    def scaled(self, counts: np.ndarray) -> np.ndarray:
-        vectors = np.log1p(counts) * self.weight
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    """Damped word counts, relative to each language's average, and the topics' centres."""
+
+    weight: np.ndarray
+    average: dict[str, np.ndarray] = field(default_factory=dict)
+    centres: np.ndarray | None = None
 
-    def relative(self, langs: list[str | None], vectors: np.ndarray) -> np.ndarray:
-        zero = np.zeros(FEATURES)
-        return vectors - np.array([self.average.get(x, zero) for x in langs]).reshape(-1, FEATURES)
+    def points(self, langs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        vectors = np.log1p(counts) * self.weight
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        for lang in set(langs) & self.average.keys():
+            vectors[langs == lang] -= self.average[lang]
+        return vectors
 
-    def topics_of(self, langs: list[str | None], counts: np.ndarray) -> np.ndarray:
-        return (self.relative(langs, self.scaled(counts)) @ self.centres.T).argmax(axis=1)
+    def topics_of(self, points: np.ndarray) -> np.ndarray:
+        return (points @ self.centres.T).argmax(axis=1)
 
 
-def with_topics(docs: DataFrame, topics: int, sample_size: int) -> DataFrame:
-    """doc_id, source, lang, topic and n_tokens (words) of every row. The topics are learned
-    from about ``sample_size`` rows; every row gets one."""
-    total = docs.count()
-    chosen = docs.where(unit_hash(F.col("doc_id"), F.length("text"), seed=1) < sample_size / max(total, 1))
-    model = docs.sparkSession.sparkContext.broadcast(
-        TopicModel([tuple(r) for r in chosen.select(F.col("lang").cast("string"), "text").collect()], topics))
+def counted(docs: DataFrame) -> DataFrame:
+    """doc_id, source, lang, n_tokens (words) and counts (of each feature, as 32-bit numbers)."""
 
-    @F.pandas_udf("topic string, n_tokens long")
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for langs, texts in batches:
-            counts = np.array([word_counts(t) for t in texts]).reshape(-1, FEATURES)
-            found = model.value.topics_of(langs.tolist(), counts)
-            yield pd.DataFrame({"topic": [f"topic{k}" for k in found], "n_tokens": counts.sum(axis=1)})
+    @F.pandas_udf("n_tokens long, counts binary")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            counts = [word_counts(t) for t in texts]
+            yield pd.DataFrame({"n_tokens": [int(c.sum()) for c in counts],
+                                "counts": [c.astype("<u4").tobytes() for c in counts]})
 
     return docs.select("doc_id", F.col("source").cast("string"), F.col("lang").cast("string"),
-                       judge(F.col("lang").cast("string"), F.col("text").cast("string")).alias("found")
-                       ).select("doc_id", "source", "lang", "found.*")
+                       count(F.col("text").cast("string")).alias("made")).select("doc_id", "source", "lang", "made.*")
+
+
+def blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Languages and counts of a thousand rows at a time."""
+    for at in range(0, len(batch), 1000):
+        part = batch.slice(at, 1000)
+        yield (np.array(part["lang_cell"].to_pylist(), object),
+               np.frombuffer(b"".join(part["counts"].to_pylist()), "<u4").reshape(-1, FEATURES))
+
+
+def feature_sums(rows: DataFrame, judge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+                 ) -> dict[str, np.ndarray]:
+    """Adds up the vectors of all rows by label; ``judge`` gives both for languages and counts.
+    The last number of each sum is that of its rows.
+
+    Vectors are added as whole numbers, so the sums are the same in whatever order rows come.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for langs, counts in blocks(batch):
+                labels, vectors = judge(langs, counts)
+                whole = np.rint(vectors * UNIT).astype(np.int64)
+                for label in set(labels):
+                    chosen = whole[labels == label]
+                    sums[label] = sums.get(label, 0) + np.append(chosen.sum(axis=0), len(chosen))
+        for label, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([str(label)] * len(total)), pa.array(range(len(total)), pa.int32()),
+                                              pa.array(total)], ["label", "feature", "total"])
+
+    found = rows.select("lang_cell", "counts").mapInArrow(partial, "label string, feature int, total long").groupBy(
+        "label", "feature").agg(F.sum("total").alias("total")).toArrow()
+    sums = defaultdict(lambda: np.zeros(FEATURES + 1))
+    for label, feature, total in zip(*(found[c].to_pylist() for c in ("label", "feature", "total")), strict=True):
+        sums[label][feature] = total / UNIT if feature < FEATURES else total
+    return dict(sums)
+
+
+def first_centres(rows: DataFrame, model: TopicModel, topics: int) -> np.ndarray:
+    """The points of a few different documents, chosen by hash."""
+    mark = F.xxhash64("counts")
+    chosen = [r[0] for r in rows.select(mark.alias("mark")).distinct().orderBy("mark").limit(topics).collect()]
+    found = rows.where(mark.isin(chosen)).groupBy(mark.alias("mark")).agg(
+        F.min(F.struct("lang_cell", "counts")).alias("row")).orderBy("mark").select("row.*").collect()
+    points = [model.points(np.array([r[0]], object), np.frombuffer(r[1], "<u4").reshape(1, -1))[0] for r in found]
+    return np.array([points[k % len(points)] for k in range(topics)])
+
+
+def learn_topics(rows: DataFrame, topics: int, rounds: int = 15) -> TopicModel:
+    """Spherical k-means. Document frequencies, averages and centres are sums over all rows."""
+    seen = feature_sums(rows, lambda langs, counts: (np.full(len(langs), "all"), counts > 0)).get("all")
+    if seen is None:
+        return TopicModel(np.zeros(FEATURES), centres=np.zeros((topics, FEATURES)))
+    model = TopicModel(np.log((1 + seen[-1]) / (1 + seen[:-1])))  # rare words say more
+    model.average = {lang: total[:-1] / total[-1] for lang, total in feature_sums(
+        rows, lambda langs, counts: (langs, model.points(langs, counts))).items()}
+    model.centres = first_centres(rows, model, topics)
+    for _ in range(rounds):
+        def nearest(langs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            points = model.points(langs, counts)
+            return model.topics_of(points), points
+
+        before = model.centres.copy()
+        for k, total in feature_sums(rows, nearest).items():
+            model.centres[int(k)] = total[:-1] / max(np.linalg.norm(total[:-1]), 1e-12)
+        if (before == model.centres).all():
+            break
+    return model
+
+
+def with_topics(rows: DataFrame, topics: int) -> DataFrame:
+    """doc_id, source, lang, topic and n_tokens of every row of ``counted`` documents, whose
+    languages are told apart by ``lang_cell``."""
+    model = rows.sparkSession.sparkContext.broadcast(learn_topics(rows, topics))
+
+    @F.pandas_udf("string")
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for langs, counts in batches:
+            batch = pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(counts, pa.binary())],
+                                               ["lang_cell", "counts"])
+            yield pd.Series([f"topic{k}" for part in blocks(batch)
+                             for k in model.value.topics_of(model.value.points(*part))], dtype=object)
+
+    return rows.select("doc_id", "source", "lang", judge("lang_cell", "counts").alias("topic"), "n_tokens")
+
+
+def cell_value(rows: DataFrame, name: str, most_values: int) -> Column:
+    """The column ``name`` with all but its heaviest values made one."""
+    heaviest = rows.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("n_tokens").alias("n")).where(
+        "n > 0").orderBy(F.desc("n"), name).limit(most_values).collect()
+    named = [r[0] for r in heaviest]
+    return F.when(F.col(name).isin(named), F.col(name)).otherwise(OTHER) if named else F.lit(OTHER)
 
 
 def tempered_targets(weights: Mapping[str, float], power: float) -> dict[str, float]:
@@ -155,7 +232,7 @@ def rake(cells: Mapping[tuple, float], targets: list[Mapping[str, float]], budge
 
 
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, power: float = 0.7,
-                topics: int = 8, sample_size: int = 4000, most_values: int = 1000, seed: int = 7,
+                topics: int = 8, most_values: int = 1000, seed: int = 7,
                 budget: float = 0.4) -> DataFrame:
     """Draws documents so that tokens follow target shares by source, language and topic.
 
@@ -175,14 +252,10 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
     their cell; null ids are drawn alike.
     """
     targets = dict(targets or {})
-    rows = written(with_topics(docs, topics, sample_size), "topics")
-    named = {}
-    for d in DIMENSIONS:
-        totals = {r[0]: float(r[1]) for r in rows.where(F.col(d).isNotNull()).groupBy(d).agg(
-            F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), d).limit(most_values).collect()}
-        named[d] = [v for v, n in totals.items() if n > 0]
-    value = {d: F.when(F.col(d).isin(named[d]), F.col(d)).otherwise(OTHER) if named[d] else F.lit(OTHER)
-             for d in DIMENSIONS}
+    counts = written(counted(docs), "word-counts")
+    value = {d: cell_value(counts, d, most_values) for d in ("source", "lang")}
+    rows = written(with_topics(counts.withColumn("lang_cell", value["lang"]), topics), "topics")
+    value["topic"] = cell_value(rows, "topic", most_values)
     cells = {tuple(r[:3]): float(r[3]) for r in rows.groupBy(*(value[d].alias(f"{d}_cell") for d in DIMENSIONS))
              .agg(F.sum("n_tokens")).collect()}
     sides = []

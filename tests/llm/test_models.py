@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from starmart.llm.language import identify_language
 from starmart.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT, TEMPLATES
 from starmart.llm.licenses import LicenseScanner, align, increasing
 from starmart.llm.main_text import leaf_blocks, train
-from starmart.llm.mixing import mix_sources, rake
+from starmart.llm.mixing import counted, learn_topics, mix_sources, rake, word_counts
 from starmart.llm.page_samples import labelled_pages
 from starmart.llm.pseudonyms import Feistel, Pseudonymiser, luhn_digit, pseudonymise
 
@@ -110,6 +111,17 @@ def test_mixture_keeps_its_budget_beside_a_tiny_source(spark):
     assert found == pytest.approx(0.4, abs=1e-6)
 
 
+def test_topics_know_every_language_and_all_rows(spark):
+    rows = [(k, f"the {k % 7} of {k % 11} and {k}", "en", "web") for k in range(9000)] + [(9000, "arma virumque cano", "la", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    models = [learn_topics(counted(d).withColumn("lang_cell", F.col("lang")), 3, rounds=2)
+              for d in (docs, docs.repartition(5))]
+    assert set(models[0].average) == {"en", "la"}
+    seen = sum((word_counts(r[1]) > 0).astype(int) for r in rows)
+    assert models[0].weight == pytest.approx(np.log((1 + len(rows)) / (1 + seen)))
+    assert (models[0].centres == models[1].centres).all()
+
+
 def test_mixture_expects_the_target_shares(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     target = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
