@@ -63,7 +63,8 @@ def deletion_variants(line: str, wanted: set[int]) -> Iterator[tuple[int, bool]]
 
 
 def line_places(docs: DataFrame, min_chars: int) -> DataFrame:
-    """doc_id, text_hash, line_no, line_id (a 128-bit hash) and keys of every line that counts."""
+    """doc_id, text_hash, line_no, line_id (a 128-bit hash) and keys of every line that isn't
+    blank. Lines under ``min_chars`` have no keys, so they only meet their exact repeats."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,9 +72,9 @@ def line_places(docs: DataFrame, min_chars: int) -> DataFrame:
             for doc_id, text_hash, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_hash", "text")),
                                                strict=True):
                 for n, line in enumerate((text or "").split("\n")):
-                    if len(line) >= min_chars and not line.isspace():
+                    if line and not line.isspace():
                         rows.append((doc_id, text_hash, n, xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")),
-                                     [key for key, _, _ in surroundings(line)]))
+                                     [key for key, _, _ in surroundings(line)] if len(line) >= min_chars else []))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
@@ -132,8 +133,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 16) -> DataFrame:
 
     Earlier means in a document with a smaller doc_id (null ids come last), or further up in
     the same one. A line goes if any earlier line is that close, even one that goes itself.
-    Edits insert, delete or replace one character. Lines under ``min_chars`` characters and
-    blank lines always stay, as in so short a text one edit makes another word.
+    Edits insert, delete or replace one character. Lines under ``min_chars`` characters go only
+    if they equal an earlier one, as in so short a text one edit makes another word. Blank
+    lines always stay.
 
     Returns the input's rows and columns with the new ``text`` and, in ``lines_removed``, how
     many lines it lost. Null texts stay null and empty ones empty; rows that repeat both id

@@ -100,8 +100,9 @@ def lines_by_hand(rows, least=16):
     for doc_id, text in sorted(rows):
         left = []
         for line in text.split("\n"):
-            counts = len(line) >= least and not line.isspace()
-            if not (counts and any(one_edit(line, other) for other in seen)):
+            counts = line and not line.isspace()
+            near = [other for other in seen if min(len(line), len(other)) >= least]
+            if not (counts and (line in seen or any(one_edit(line, other) for other in near))):
                 left.append(line)
             if counts:
                 seen.append(line)
@@ -122,6 +123,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == lines_by_hand(rows)
 
 
+def test_short_lines_go_if_they_are_the_same(spark):
+    rows = [(1, "Menu\n\n你好。\nHome"), (2, "Menu\n\n你好。\nHose\n "), (3, "Hose")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [(1, rows[0][1], 0), (2, "\nHose\n ", 2), (3, "", 1)]
+
+
 def test_repeated_lines_of_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     assert sorted(map(tuple, remove_repeated_lines(docs).collect())) == lines_by_hand([tuple(r) for r in docs.collect()])
