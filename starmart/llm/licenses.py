@@ -113,6 +113,42 @@ class LicenseScanner:
         if begin is not None:
             yield begin, end
 
+    def copies(self, words: list[str], template: Template) -> Iterator[list[tuple[int, int]]]:
+        """The aligned words of each copy of the template in a stretch.
+
+        Beside a second copy, no word occurs only once, so nothing anchors the first. If the
+        whole stretch doesn't align, or only over more than one length, it is aligned in
+        overlapping windows of little more than one length, and then of two.
+        """
+        size, need = len(template.words), self.least * len(template.words)
+        begin = 0
+        while len(words) - begin >= need:
+            best = align(words[begin:], template.words)
+            if len(best) < need or best[-1][0] - best[0][0] >= 1.5 * size:
+                best = self.first_window(words[begin:], template) or best
+            if len(best) < need:
+                return
+            yield [(begin + a, b) for a, b in best]
+            begin += best[-1][0] + 1
+
+    def first_window(self, words: list[str], template: Template) -> list[tuple[int, int]]:
+        """The alignment of the first window that matches enough, or of a better one right after it."""
+        size, need = len(template.words), self.least * len(template.words)
+        for length in (size + size // 4 + 1, 2 * size):
+            best: list[tuple[int, int]] = []
+            for at in range(0, len(words), max(1, size // 8)):
+                window = words[at:at + length]
+                have = Counter(w for w in window if w in template.counts)
+                enough = sum(min(n, template.counts[w]) for w, n in have.items()) >= max(need, len(best) + 1)
+                pairs = align(window, template.words) if enough else []
+                if len(pairs) >= need and len(pairs) > len(best):
+                    best = [(at + a, b) for a, b in pairs]
+                elif best:
+                    return best
+            if best:
+                return best
+        return []
+
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, first and last character) of each licence text in ``text``. Of
         overlapping ones, the one that matches most words stays."""
@@ -125,13 +161,9 @@ class LicenseScanner:
             if sum(min(n, present[w]) for w, n in template.counts.items()) < need:
                 continue
             for begin, end in self.passages(words, template):
-                while begin < end:  # a stretch may hold the licence several times
-                    pairs = align(words[begin:end], template.words)
-                    if len(pairs) < need:
-                        break
+                for pairs in self.copies(words[begin:end], template):
                     first, last = begin + pairs[0][0], begin + pairs[-1][0]
                     found.append((len(pairs), len(pairs) / len(template.words), template.name, first, last))
-                    begin = last + 1
         kept: list[tuple] = []
         for one in sorted(found, key=lambda x: (-x[0], -x[1], x[2], x[3])):
             if all(one[4] < other[3] or one[3] > other[4] for other in kept):

@@ -47,6 +47,15 @@ def test_licences_in_changed_texts():
     assert [x[0] for x in scanner.scan(twice)] == ["CC-BY-4.0"] * 2
 
 
+def test_copies_of_a_licence_between_other_words():
+    scanner = LicenseScanner(TEMPLATES, 0.8)
+    for between in ("", "Package two, copyright its authors.", "other words " * 60):
+        text = f"Notices for the software. Package one: {MIT} {between} {MIT} {between} {MIT} End of the notices."
+        found = scanner.scan(text)
+        assert [x[0] for x in found] == ["MIT"] * 3
+        assert all(x[1] > 0.95 for x in found)
+
+
 def test_alignment():
     assert increasing([(0, 3), (1, 1), (2, 2), (3, 0), (4, 4)]) == [(1, 1), (2, 2), (4, 4)]
     a, b = "x a b the c d the e".split(), "a b the q d the e y".split()
