@@ -75,17 +75,30 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 See the License for the specific language governing permissions and limitations under the License.
 """
 
-GPL_3_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+#: The file notice of the GNU licences, which differ in their kind, version and where to find them.
+GNU_NOTICE = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
+Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License
 for more details.
-You should have received a copy of the GNU General Public License along with this program. If not, see
-<https://www.gnu.org/licenses/>.
+You should have received a copy of the GNU {kind} Public License along with this program. If not, {place}
 """
 
+GNU_LICENSES = (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+
+GNU_PLACES = (
+    "see <https://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+)
+
 MPL_2_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
@@ -106,13 +119,15 @@ TEMPLATES = (
     ("Zlib", ZLIB),
     ("Unlicense", UNLICENSE),
     ("Apache-2.0", APACHE_NOTICE),
-    ("GPL-3.0", GPL_3_NOTICE),
+    *((name, GNU_NOTICE.format(kind=kind, version=version, place=place))
+      for name, kind, version in GNU_LICENSES for place in GNU_PLACES),
     ("MPL-2.0", MPL_2_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),

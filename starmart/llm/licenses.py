@@ -25,6 +25,12 @@ WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 FOUND = "license string, coverage double, first_char int, last_char int"
 
 
+def telling(words: Sequence[str]) -> Counter:
+    """The words that tell kinds and versions of a licence apart."""
+    return Counter(w for before, w in zip(["", *words], words, strict=False)
+                   if w in ("lesser", "affero") or before == "version" and w[0].isdigit())
+
+
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of ``pairs``, sorted by their first numbers, whose second ones rise:
     patience sorting with links to the pile before."""
@@ -151,7 +157,8 @@ class LicenseScanner:
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, first and last character) of each licence text in ``text``. Of
-        overlapping ones, the one that matches most words stays."""
+        overlapping ones, the one that matches most words stays; a kind or version that only the
+        text or only the licence names counts as ten words against it."""
         matches = [m for m in WORD.finditer((text or "").lower())]
         words = [m[0] for m in matches]
         present = Counter(w for w in words if w in self.vocabulary)
@@ -163,7 +170,9 @@ class LicenseScanner:
             for begin, end in self.passages(words, template):
                 for pairs in self.copies(words[begin:end], template):
                     first, last = begin + pairs[0][0], begin + pairs[-1][0]
-                    found.append((len(pairs), len(pairs) / len(template.words), template.name, first, last))
+                    here, there = telling(words[first:last + 1]), telling(template.words)
+                    wrong = ((here - there) + (there - here)).total()
+                    found.append((len(pairs) - 10 * wrong, len(pairs) / len(template.words), template.name, first, last))
         kept: list[tuple] = []
         for one in sorted(found, key=lambda x: (-x[0], -x[1], x[2], x[3])):
             if all(one[4] < other[3] or one[3] > other[4] for other in kept):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.language import identify_language
-from starmart.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT, TEMPLATES
+from starmart.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, GNU_LICENSES, GNU_NOTICE, GNU_PLACES, MIT, TEMPLATES
 from starmart.llm.licenses import LicenseScanner, align, increasing
 from starmart.llm.main_text import leaf_blocks, train
 from starmart.llm.mixing import counted, learn_topics, mix_sources, rake, word_counts
@@ -56,6 +56,18 @@ def test_copies_of_a_licence_between_other_words():
         assert all(x[1] > 0.95 for x in found)
 
 
+def test_versions_of_gnu_notices():
+    scanner = LicenseScanner(TEMPLATES, 0.8)
+    for name, kind, version in GNU_LICENSES:
+        for place in ("write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+                      *GNU_PLACES):
+            text = GNU_NOTICE.format(kind=kind, version=version, place=place)
+            for notice in (text, text.replace("program", "library"), f"Some words before. {text} And some after."):
+                assert [x[0] for x in scanner.scan(notice)] == [name]
+        both = GNU_NOTICE.format(kind="General", version="2", place=GNU_PLACES[1]) + "\nint main;\n" + text
+        assert [x[0] for x in scanner.scan(both)] == ["GPL-2.0", name]
+
+
 def test_alignment():
     assert increasing([(0, 3), (1, 1), (2, 2), (3, 0), (4, 4)]) == [(1, 1), (2, 2), (4, 4)]
     a, b = "x a b the c d the e".split(), "a b the q d the e y".split()
