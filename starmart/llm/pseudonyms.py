@@ -34,7 +34,7 @@ PATTERN = re.compile(r"""
       | (?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))
   | (?P<number>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|-\d))
 """, re.VERBOSE)
-LIKELY = re.compile(r"[@\d]|(?i:password|secret|token)")
+LIKELY = re.compile(r"[@\d]|(?i:password|secret|token|api[_-]?key|access[_-]?key)")
 
 
 class Feistel:

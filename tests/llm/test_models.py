@@ -105,6 +105,14 @@ def test_pseudonyms_keep_format_and_come_back(spark):
     assert sorted(map(tuple, pseudonymise(new, "k", restore=True).select("doc_id", "text").collect())) == rows
 
 
+def test_secrets_in_texts_without_digits():
+    for name in ("token", "secret", "password", "api_key", "API-KEY", "access_key", "accessKey"):
+        text = f"{name} = AbCdEfGhIjKlMnOpQrSt"  # made up for the test
+        new, counts = Pseudonymiser("k").replace(text)
+        assert counts == {"secret": 1} and "AbCdEfGh" not in new
+        assert Pseudonymiser("k").replace(new, back=True)[0] == text
+
+
 def test_rake_meets_every_target():
     cells = {("a", "x"): 10.0, ("a", "y"): 40.0, ("b", "x"): 30.0, ("b", "y"): 5.0, ("c", "y"): 0.0}
     fitted = rake(cells, [{"a": 0.3, "b": 0.7}, {"x": 0.5, "y": 0.5}])
