@@ -17,6 +17,7 @@ from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.nearest import nearest_vectors
 from starmart.llm.packing import pack_documents
 from starmart.llm.pseudonyms import pseudonymise
+from starmart.llm.toxicity import score_toxicity
 
 DEMO_KEY = "not secret: replace it by your own"
 
@@ -73,3 +74,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one but for one edit."""
     return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a third of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ~held_out).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        F.col("toxic").alias("predicted"))
