@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A delivered date is `yyyy-MM-dd`, optionally followed by one space and
 # `HH:mm:ss.SSS`.  Any other shape is not a date.
-TEXT_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}\.\d{3}))?$"
+TEXT_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}\.\d{3}))?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.dates import parse_text_timestamp
 from starmart.functions.numbers import clean_decimal, clean_double, clean_whole
@@ -86,31 +87,29 @@ def conversion_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def conform_to_schema(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
-    """Fit text columns to a declared schema: each declared column is cast with
-    try_cast (so a bad cell becomes NULL instead of failing the job), a declared
-    column that was not delivered becomes a typed NULL, and undeclared columns are
-    dropped.  Returns the typed rows and, per declared column, the number of
-    non-blank values that failed to convert."""
-    present = set(df.columns)
-    cols, fails = [], []
+def fitted_columns(schema: StructType, delivered: Iterable[str]) -> tuple[list[Column], list[Column]]:
+    """How to fit delivered text columns to a declared schema, and how to count what doesn't fit.
+
+    A bad value becomes NULL instead of failing the job, a declared column that wasn't
+    delivered a typed NULL; undeclared columns are left out. The second list has one
+    aggregate per column, the number of non-blank values that fail to convert.
+    """
+    delivered = set(delivered)
+    columns, failures = [], []
     for field in schema.fields:
         name, dtype = field.name, field.dataType.simpleString()
-        if name not in present:
-            cols.append(F.lit(None).cast(dtype).alias(name))
+        if name not in delivered:
+            columns.append(F.lit(None).cast(dtype).alias(name))
             continue
-        src = F.col(name)
+        text = F.col(name)
         if dtype == "string":
-            typed = src
-        elif dtype in ("double", "float") or dtype.startswith("decimal"):
-            typed = clean_decimal(src).cast(dtype)
+            value = text
+        elif dtype in ("double", "float"):
+            value = F.coalesce(text.try_cast(dtype), clean_decimal(text).cast(dtype))
         elif dtype in ("bigint", "int", "smallint", "tinyint"):
-            typed = clean_decimal(src).try_cast(dtype)
+            value = clean_whole(text).try_cast(dtype)
         else:
-            typed = src.try_cast(dtype)
-        cols.append(typed.alias(name))
-        fails.append(F.count_if(~is_blank(src) & typed.isNull()).alias(name))
-    typed_df = df.select(*cols)
-    report = (df.agg(*fails) if fails else df.agg(F.lit(0).alias("_none")))
-    long = report.unpivot([], report.columns, "column_name", "failed")
-    return typed_df, long
+            value = text.try_cast(dtype)
+        columns.append(value.alias(name))
+        failures.append(F.count_if(~is_blank(text) & value.isNull()).alias(name))
+    return columns, failures

@@ -2,29 +2,79 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from starmart import jobs
 from starmart.plans.full_run import run_full
 from starmart.plans.pipeline import Recorder
 from starmart.plans.store import Store
 from starmart.session import new_workspace
-from starmart.sources.files import stage_delivery
-
-
-def test_part_files_keep_their_accents(spark, tmp_path):
-    (tmp_path / "cafes").mkdir()
-    (tmp_path / "plain").mkdir()
-    (tmp_path / "cafes" / "a.csv").write_bytes("id,name\n1,Café\n".encode("latin-1"))
-    (tmp_path / "cafes" / "b.csv").write_bytes("id,name\n2,Señor\n".encode())
-    (tmp_path / "cafes" / "c.csv").write_bytes(b"id,name\n3,Plain\n")
-    (tmp_path / "plain" / "a.csv").write_bytes(b"w,x,y,z\n7,x,y,z\n")
-    text = lambda *names: StructType([StructField(n, StringType()) for n in names])
-    tables, report = stage_delivery(spark, str(tmp_path), {
-        "cafes": text("id", "name"), "plain": text("w", "x", "y", "z"), "gone": text("a")}, known=["id", "name", "w", "x", "y", "z"])
-    assert {r["unit"]: r["status"] for r in report.collect()} == {"cafes": "STAGED", "plain": "STAGED", "gone": "MISSING"}
-    assert sorted(map(tuple, tables["cafes"].collect())) == [("1", "Café"), ("2", "Señor"), ("3", "Plain")]
-    assert [tuple(r) for r in tables["plain"].collect()] == [("7", "x", "y", "z")]
+from starmart.sources.files import manifest_check, stage_delivery
+
+
+def text(*names):
+    return StructType([StructField(n, StringType()) for n in names])
+
+
+@pytest.fixture
+def delivery(tmp_path):
+    """Writes files given as {"table/file.csv": bytes} and returns their folder."""
+    def write(files):
+        for name, content in files.items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_bytes(content)
+        return str(tmp_path)
+    return write
+
+
+def staged(spark, folder, schemas, **options):
+    known = [c for schema in schemas.values() for c in schema.names]
+    return stage_delivery(spark, folder, schemas, Store(spark, new_workspace(spark, "delivery")), known, **options)
+
+
+def test_files_of_a_table_differ_in_encoding_and_column_order(spark, delivery):
+    folder = delivery({
+        "cafes/a.csv": "id,name\n1,Café\n".encode("latin-1"), "cafes/b.csv": "name,id\nSeñor,2\n".encode(),
+        "cafes/c.csv": b"id,name,more\n3,Plain,x\n", "plain/a.csv": b"w,x,y,z\n7,x,y,z\n"})
+    found = staged(spark, folder, {"cafes": text("id", "name"), "plain": text("w", "x", "y", "z"), "gone": text("a")})
+    assert {r["unit"]: r["status"] for r in found.report.collect()} == {
+        "cafes": "STAGED", "plain": "STAGED", "gone": "MISSING"}
+    assert sorted(map(tuple, found.tables["cafes"].collect())) == [("1", "Café"), ("2", "Señor"), ("3", "Plain")]
+    assert [tuple(r) for r in found.tables["plain"].collect()] == [("7", "x", "y", "z")]
+    assert found.tables["gone"].collect() == [] and found.tables["gone"].columns == ["a"]
+
+
+def test_text_arrives_unchanged_and_numbers_exact(spark, delivery):
+    values = ["two\nlines", 'a "quoted" word', "comma, here", "  spaces ", "back\\slash", "tab\tand\r\nreturn", "é"]
+    rows = "".join('"%s",0.1234567890123456,%d\n' % (v.replace('"', '""'), k) for k, v in enumerate(values))
+    folder = delivery({"t/a.csv": ("text,share,n\n" + rows + "NULL,,NA\n,x,1.5\n").encode()})
+    schema = StructType([StructField("text", StringType()), StructField("share", DoubleType()), StructField("n", LongType())])
+    found = staged(spark, folder, {"t": schema}, null_values=["", "NULL", "NA"])
+    result = [tuple(r) for r in found.tables["t"].collect()]
+    assert sorted(r for r in result if r[2] is not None) == sorted((v, 0.1234567890123456, k) for k, v in enumerate(values))
+    assert result.count((None, None, None)) == 2
+    assert tuple(found.report.first())[:4] == ("t", "STAGED", 9, 2)
+    assert found.renames.count() == 3
+
+
+def test_bad_files_fail_alone(spark, delivery):
+    """Two headers of one file have the same normalised name."""
+    folder = delivery({"t/a.csv": b"id,name\n1,x\n", "t/b.csv": b"Some Name,Some-Name\n1,2\n", "u/a.csv": b"Some Name,Some-Name\n",
+                       "empty/a.csv": b""})
+    found = staged(spark, folder, {"t": text("id", "name"), "u": text("id"), "empty": text("id")})
+    report = {r["unit"]: r for r in found.report.collect()}
+    assert report["t"]["status"] == "PARTIAL" and report["t"]["rows"] == 1 and "b.csv" in report["t"]["error"]
+    assert report["u"]["status"] == "FAILED" and report["empty"]["status"] == "STAGED"
+    assert [tuple(r) for r in found.tables["t"].collect()] == [("1", "x")]
+    assert found.tables["u"].collect() == found.tables["empty"].collect() == []
+
+
+def test_manifest_counts_records(spark, delivery):
+    folder = delivery({"t/a.csv": b'id,name\n1,"two\nlines"\n2,x\n', "t/b.csv": b"id,name\n3,y\n",
+                       "header/a.csv": b"id,name,n\n", "empty/a.csv": b""})
+    found = manifest_check(spark, folder, ["t", "header", "empty", "gone"])
+    assert [tuple(r) for r in found.collect()] == [
+        ("t", True, 3, 2, "PASS"), ("header", True, 0, 3, "FAIL"), ("empty", True, 0, 0, "FAIL"), ("gone", False, None, None, "WARNING")]
 
 
 def test_an_error_ends_its_run_as_failed(spark):
