@@ -9,6 +9,7 @@ from there.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from starmart.operators import products, quality, suites
 from starmart.operators.facts import fact_output, fact_sales
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.merge import delta_customers, detect_changes
-from starmart.plans.pipeline import LoadedWarehouse, build_warehouse, merge_counts, publish_products
+from starmart.plans.ledger import Ledger
+from starmart.plans.pipeline import LoadedWarehouse, Recorder, build_warehouse, merge_counts, publish_products
 from starmart.plans.store import Store
 from starmart.session import new_workspace
 from starmart.sources.conform import conform_country_facts, conform_order_headers, conversion_report
@@ -51,8 +53,15 @@ def initial_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_warehouse_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table after delta batches 2 and 3."""
-    return fact_output(warehouse(spark, root).merged.star.facts)
+    """The fact table after delta batches 2 and 3, as the ledger has it."""
+    return fact_output(Ledger(warehouse(spark, root).store).current()["fact_sales"])
+
+
+def repaired_warehouse_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension after both delta batches, each repaired before it was merged."""
+    from starmart.plans.repaired_merge import merge_repaired_batches
+    wh = warehouse(spark, root)
+    return merge_repaired_batches(spark, raw_tables(spark, root), wh.store, wh.initial).dims["dim_customer"]
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +127,15 @@ def delta_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return quality.union_all([b.facts.rejects for b in warehouse(spark, root).merged.batches])
 
 
+def rejected_line_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Delta lines that become facts once the calendar has all order dates. They go to a branch of the
+    warehouse, so that its own tables stay as the merges left them."""
+    from starmart.plans.replay import replay_rejected_lines
+    wh = warehouse(spark, root)
+    branch = Ledger(wh.store).branch(f"replay/{uuid.uuid4().hex}")
+    return replay_rejected_lines(spark, raw_tables(spark, root), branch, wh.merged.star, delta_line_rejects(spark, root))
+
+
 # --- products ------------------------------------------------------------------------
 
 def _final(spark: SparkSession, root: str):
@@ -388,9 +406,18 @@ def scd2_repair_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_delta_region(spark: SparkSession, root: str) -> DataFrame:
+    """Regions filled for delta customers; those of a customer's last batch are also written to its
+    current version, in a new copy of the dimension with its audit trail."""
     from starmart.operators import remediation as rem
-    customers = rem.delta_customer_rows(raw_tables(spark, root)["customers"])
-    return rem.fill_delta_region_view(rem.fill_delta_region(customers))
+    from starmart.operators.keys import greatest_per_key
+    filled = rem.fill_delta_region(rem.delta_customer_rows(raw_tables(spark, root)["customers"]))
+    last = greatest_per_key(filled.select("customer_id", "batch_no", "region", "region_method", "region_filled"), ["customer_id"],
+                            ["batch_no"])
+    dim_customer, audit = rem.replace_current_regions(_final(spark, root).dims["dim_customer"], last.where("region_filled"))
+    store = Store(spark, new_workspace(spark, "filled-regions"))
+    store.put("dim_customer", dim_customer)
+    store.put("audit", audit)
+    return rem.fill_delta_region_view(filled)
 
 
 def inherit_shipping(spark: SparkSession, root: str) -> DataFrame:
@@ -578,7 +605,6 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Delivered sales value by batch and outcome; the quality mart gets a warning for each
     batch whose loaded amount differs from the delivered one."""
     from starmart.operators import coverage
-    from starmart.plans.pipeline import Recorder
     wh = warehouse(spark, root)
     found = Store(spark, new_workspace(spark, "reconciliation")).put("revenue", coverage.revenue_reconciliation(
         raw_tables(spark, root)["order_details"], wh.merged.star.facts, wh.integrity.rejects,
@@ -616,3 +642,51 @@ def field_change_memory(spark: SparkSession, root: str) -> DataFrame:
     """Every field of customers, orders and order lines that a later batch changed."""
     from starmart.operators.history import remember_changes
     return remember_changes(raw_tables(spark, root), warehouse(spark, root).store)
+
+
+def _mart(spark: SparkSession, name: str) -> tuple[Store, Recorder]:
+    store = Store(spark, new_workspace(spark, name))
+    return store, Recorder(spark, store)
+
+
+def measure_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Order quantities and freight charges far outside what is usual for their product or shipper.
+    The mart gets the share of outliers per measure."""
+    from starmart.operators import outliers
+    raw = raw_tables(spark, root)
+    store, recorder = _mart(spark, "outliers")
+    run_id = recorder.start("measure_outliers")
+    with recorder.failures(run_id, "measure_outliers"):
+        values = store.put("values", outliers.measured_values(raw["order_details"], raw["order_headers"]))
+        found = store.put("outliers", outliers.measure_outliers(values))
+        counts = values.groupBy("measure").agg(F.count(F.lit(1)).alias("total_rows")).join(
+            found.groupBy("measure").agg(F.count(F.lit(1)).alias("failed_rows")), "measure", "left").fillna(0)
+        recorder.indicators(run_id, "ingestion", counts.select(
+            F.lit("measure_outliers").alias("check"), F.col("measure").alias("entity"),
+            F.when(F.col("failed_rows") == 0, "PASS").otherwise("WARNING").alias("status"), F.lit("LOW").alias("severity"),
+            "failed_rows", "total_rows", (F.col("failed_rows") / F.col("total_rows")).alias("value"),
+            F.lit("share of outliers").alias("details")))
+        recorder.end(run_id, "measure_outliers", "SUCCEEDED")
+    return found
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units per category for the last quarter of 2024, from what the first two batches tell."""
+    from starmart.operators.forecast import forecast_units, monthly_units
+    raw = raw_tables(spark, root)
+    known = {name: raw[name].where("batch_no <= 2") for name in ("order_details", "order_headers")}
+    units = monthly_units(known["order_details"], known["order_headers"], raw["products"])
+    return forecast_units(units, raw["categories"], dt.date(2024, 10, 1))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of every column of every delivered table and batch, also appended to the entity metrics."""
+    from starmart.operators import profile
+    store, recorder = _mart(spark, "profile")
+    run_id = recorder.start("column_profile")
+    with recorder.failures(run_id, "column_profile"):
+        found = store.put("column_profile", profile.column_profile(profile.summarise_tables(
+            read_tables(spark, root, (*ALL_RAW, "customer_changes")), store)))
+        recorder.metrics(run_id, profile.profile_metrics(found))
+        recorder.end(run_id, "column_profile", "SUCCEEDED")
+    return found

@@ -39,6 +39,11 @@ def dim_date(order_headers: DataFrame, fallback: dt.date = dt.date(2024, 1, 1))
     hi = F.when(F.datediff(hi, lo) > MAX_CALENDAR_DAYS,
                 F.add_months(lo, 120)).otherwise(hi)
     days = bounds.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("date"))
+    return calendar_rows(days)
+
+
+def calendar_rows(days: DataFrame) -> DataFrame:
+    """The calendar's columns for the days in ``date``."""
     month_names = F.array(*[F.lit(m) for m in MONTH_NAMES])
     day_names = F.array(*[F.lit(d) for d in DAY_NAMES])
     dow = F.dayofweek("date")

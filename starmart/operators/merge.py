@@ -98,6 +98,35 @@ def apply_customer_batch(dim_customer: DataFrame, delta: DataFrame, as_of: dt.da
     return CustomerMerge(merged, changed.select("customer_id", "changed_columns"), new_versions)
 
 
+def judge_lines(candidates: DataFrame, headers: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Order lines with the dimension keys of their header, and in ``_reason`` why they can't be
+    facts, or NULL. ``dims['dim_customer']`` holds the current versions."""
+    lookups = order_lookups(headers, dims)
+    current_ids = dims["dim_customer"].select(F.col("customer_id").alias("_cur_id"))
+    calendar = dims["dim_date"].select(F.col("date_sk").alias("_cal_sk"))
+    products = dims["dim_product"].select(F.col("product_id").alias("_prod_id"), "product_sk")
+    checked = (candidates
+               .join(lookups.withColumn("_has_header", F.lit(True)), "order_id", "left")
+               .join(current_ids, F.col("customer_id") == F.col("_cur_id"), "left")
+               .join(products, F.col("product_id") == F.col("_prod_id"), "left")
+               .join(calendar, F.col("date_sk") == F.col("_cal_sk"), "left"))
+    reason = (F.when(F.col("_has_header").isNull(), F.lit("no_order_header"))
+              .when(F.col("_cur_id").isNull(), F.lit("unknown_customer"))
+              .when(F.col("_prod_id").isNull(), F.lit("unknown_product"))
+              .when(F.col("_cal_sk").isNull(), F.lit("date_outside_calendar")))
+    return checked.withColumn("_reason", reason)
+
+
+def as_new_facts(judged: DataFrame) -> DataFrame:
+    """The fact rows of judged lines without a reason against them."""
+    return judged.filter(F.col("_reason").isNull()).select(
+        "order_id", "product_id", "customer_sk", "product_sk", "employee_sk", "date_sk",
+        "geography_sk", "shipper_sk", F.col("unit_price").cast(PRICE).alias("unit_price"),
+        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("discount").cast(RATE).alias("discount"), "freight",
+        line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias("amount"))
+
+
 @dataclass
 class FactMerge:
     facts: DataFrame
@@ -145,20 +174,7 @@ def apply_fact_batch(facts: DataFrame, lines: DataFrame, headers: DataFrame,
 
     candidates = lines.join(facts.select("order_id", "product_id"), ["order_id", "product_id"],
                             "left_anti")
-    lookups = order_lookups(headers, dims)
-    current_ids = dims["dim_customer"].select(F.col("customer_id").alias("_cur_id"))
-    calendar = dims["dim_date"].select(F.col("date_sk").alias("_cal_sk"))
-    products = dims["dim_product"].select(F.col("product_id").alias("_prod_id"), "product_sk")
-    checked = (candidates
-               .join(lookups.withColumn("_has_header", F.lit(True)), "order_id", "left")
-               .join(current_ids, F.col("customer_id") == F.col("_cur_id"), "left")
-               .join(products, F.col("product_id") == F.col("_prod_id"), "left")
-               .join(calendar, F.col("date_sk") == F.col("_cal_sk"), "left"))
-    reason = (F.when(F.col("_has_header").isNull(), F.lit("no_order_header"))
-              .when(F.col("_cur_id").isNull(), F.lit("unknown_customer"))
-              .when(F.col("_prod_id").isNull(), F.lit("unknown_product"))
-              .when(F.col("_cal_sk").isNull(), F.lit("date_outside_calendar")))
-    judged = checked.withColumn("_reason", reason)
+    judged = judge_lines(candidates, headers, dims)
     if persist is not None:
         judged = persist("judged_lines", judged)
     rejects = judged.filter(F.col("_reason").isNotNull()).select(
@@ -166,13 +182,8 @@ def apply_fact_batch(facts: DataFrame, lines: DataFrame, headers: DataFrame,
         F.col("_reason").alias("reason"))
     accepted = judged.filter(F.col("_reason").isNull()).withColumn(
         "amount", line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")))
-    new_facts = accepted.select(
-        "order_id", "product_id", "customer_sk", "product_sk", "employee_sk", "date_sk",
-        "geography_sk", "shipper_sk", F.col("unit_price").cast(PRICE).alias("unit_price"),
-        F.col("quantity").cast("bigint").alias("quantity"),
-        F.col("discount").cast(RATE).alias("discount"), "freight", "amount")
     inserted = accepted.select(F.lit(batch_no).alias("batch_no"), "order_id", "product_id",
                                "customer_id", "date_sk", F.col("quantity").cast("bigint").alias("quantity"),
                                F.col("amount").cast("double").alias("amount"))
-    merged = updated_facts.select(*FACT_COLUMNS).unionByName(new_facts.select(*FACT_COLUMNS))
+    merged = updated_facts.select(*FACT_COLUMNS).unionByName(as_new_facts(judged).select(*FACT_COLUMNS))
     return FactMerge(merged, updated, inserted, rejects)

@@ -86,6 +86,17 @@ def fill_delta_region_view(filled: DataFrame) -> DataFrame:
         "old_region", F.col("region").alias("new_region"))
 
 
+def replace_current_regions(dim_customer: DataFrame, filled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Puts each filled region (customer_id, region, region_method) into the customer's current
+    version, in place. Returns the dimension and one audit row per region that this changed."""
+    incoming = filled.select(F.col("customer_id").alias("_filled_id"), F.col("region").alias("_filled"), "region_method")
+    joined = dim_customer.join(incoming, F.col("is_current") & (F.col("customer_id") == F.col("_filled_id")), "left")
+    changes = joined.filter(F.col("_filled").isNotNull() & ~F.col("region").eqNullSafe(F.col("_filled")))
+    return (joined.withColumn("region", F.coalesce("_filled", "region")).select(*dim_customer.columns),
+            audit(changes, "region", "dim_customer", F.col("customer_sk"), "region", F.col("region"), F.col("_filled"),
+                  F.col("region_method")))
+
+
 def inherit_shipping(delta_headers: DataFrame, delta_customers: DataFrame) -> DataFrame:
     """NULL ship region and postal code come from the same batch's delta customer;
     unshipped orders are flagged pending (the date stays NULL).  ``newly_pending``

@@ -15,6 +15,7 @@ from starmart.operators.integrity import IntegrityResult, integrity_split
 from starmart.operators.merge import (CustomerMerge, FactMerge, apply_customer_batch,
                                       apply_fact_batch, delta_customers, delta_order_headers,
                                       delta_order_lines)
+from starmart.plans.ledger import Ledger
 from starmart.plans.parallel import in_parallel
 from starmart.sources.raw import first_batch_view
 
@@ -79,6 +80,12 @@ def build_star(accepted: Mapping[str, DataFrame], load_date: dt.date = LOAD_DATE
     return Star(dims, facts)
 
 
+def current_star(ledger: Ledger, initial: Star) -> Star:
+    """``initial`` with the tables that the ledger lists as current."""
+    tables = ledger.current()
+    return Star({name: tables.get(name, df) for name, df in initial.dims.items()}, tables.get("fact_sales", initial.facts))
+
+
 def merge_batch(star: Star, raw: Mapping[str, DataFrame], batch_no: int,
                 as_of: dt.date, persist=None) -> tuple[Star, BatchResult]:
     """Apply one delta batch: customer history first, then fact updates and inserts.
@@ -108,8 +115,10 @@ def merge_batch(star: Star, raw: Mapping[str, DataFrame], batch_no: int,
 def merge_batches(star: Star, raw: Mapping[str, DataFrame],
                   as_of: Mapping[int, dt.date] = DELTA_AS_OF, store=None) -> MergedWarehouse:
     """Apply the delta batches in order.  With a store, each batch's dimension and
-    facts are written (new folders beside the old) before the next batch starts."""
+    facts are written (new folders beside the old) and become current together before the
+    next batch starts."""
     merged = MergedWarehouse(star)
+    ledger = Ledger(store) if store is not None else None
     persist = store.put if store is not None else None
     for batch_no in sorted(as_of):
         star, result = merge_batch(star, raw, batch_no, as_of[batch_no], persist)
@@ -124,6 +133,8 @@ def merge_batches(star: Star, raw: Mapping[str, DataFrame],
             result.facts.inserted = written["facts_inserted"]
             result.facts.rejects = written["line_rejects"]
             star = Star(star.dims, written["fact_sales"])
+            if not ledger.applied(batch_no):
+                ledger.commit(batch_no, {name: f"batch_{batch_no}/{name}" for name in ("dim_customer", "fact_sales")})
         merged.star = star
         merged.batches.append(result)
     return merged
