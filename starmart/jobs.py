@@ -22,11 +22,11 @@ from starmart.operators.facts import fact_output, fact_sales
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.merge import delta_customers, detect_changes
 from starmart.plans.ledger import Ledger
-from starmart.plans.pipeline import LoadedWarehouse, Recorder, build_warehouse, merge_counts, publish_products
+from starmart.plans.pipeline import LoadedWarehouse, Recorder, build_warehouse, merge_counts, publish_product, publish_products, stage_tables
 from starmart.plans.store import Store
 from starmart.session import new_workspace
 from starmart.sources.conform import conform_country_facts, conform_order_headers, conversion_report
-from starmart.sources.raw import Tables, first_batch_view, read_tables
+from starmart.sources.raw import Tables, first_batch_view, read_tables, read_what_exists
 from starmart.specs import DECLARED_REFERENCES
 
 _BUILT: dict[tuple[str, str], LoadedWarehouse] = {}
@@ -142,21 +142,20 @@ def _final(spark: SparkSession, root: str):
     return warehouse(spark, root).merged.star
 
 
-def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    s = _final(spark, root)
-    return products.monthly_sales(s.facts, s.dims["dim_date"], s.dims["dim_product"],
-                                  s.dims["dim_geography"])
-
+def _product(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        wh = warehouse(spark, root)
+        if wh.store.finished(f"products/{name}"):
+            return wh.store.get(f"products/{name}")
+        return publish_product(spark, wh.store, wh.merged.star, name)
+    job.__name__ = name
+    job.__doc__ = f"The published {name} table, written and registered if the warehouse has none yet."
+    return job
 
-def employee_performance(spark: SparkSession, root: str) -> DataFrame:
-    s = _final(spark, root)
-    return products.employee_performance(s.facts, s.dims["dim_date"], s.dims["dim_employee"])
 
-
-def shipper_logistics(spark: SparkSession, root: str) -> DataFrame:
-    s = _final(spark, root)
-    return products.shipper_logistics(s.facts, s.dims["dim_date"], s.dims["dim_shipper"],
-                                      s.dims["dim_geography"])
+monthly_sales = _product("monthly_sales")
+employee_performance = _product("employee_performance")
+shipper_logistics = _product("shipper_logistics")
 
 
 def top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
@@ -205,24 +204,41 @@ def conform_country_facts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_raw_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Conversion report of every typed text column over all delivered rows (the typed
-    tables themselves are staged per batch by the initial load)."""
-    warehouse(spark, root)
-    return conversion_report(raw_tables(spark, root))
+    """Stages every delivered table with its declared types and reports, per typed text column, what
+    failed to convert. A table that can't be read fails alone and makes the run partial."""
+    raw, errors = read_what_exists(spark, root)
+    store, recorder = _mart(spark, "raw-staging")
+    run_id = recorder.start("raw_staging")
+    with recorder.failures(run_id, "raw_staging"):
+        errors |= {n: s for n, s in stage_tables(spark, raw, store, recorder, run_id).items() if s != "STAGED"}
+        report = store.put("conversions", conversion_report({n: df for n, df in raw.items() if n not in errors}))
+        recorder.end(run_id, "raw_staging", "PARTIAL" if errors else "SUCCEEDED",
+                     "; ".join(f"{name} {error}" for name, error in errors.items())[:500])
+    return report
 
 
 def delta_stage_load(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct rows and distinct keys staged per delta batch and table."""
+    """Rows, distinct rows and distinct keys staged per delta batch and table. Each batch of a table is
+    written to a table of its own, and the delta suite grades each batch."""
+    from starmart.plans.parallel import in_parallel
     raw = raw_tables(spark, root)
+    store, recorder = _mart(spark, "delta-staging")
+    run_id = recorder.start("delta_staging")
+    with recorder.failures(run_id, "delta_staging"):
+        typed = {"customers": raw["customers"], "order_headers": conform_order_headers(raw["order_headers"]),
+                 "order_details": raw["order_details"]}
+        in_parallel({f"{name}_{b}": lambda n=name, df=df, b=b: store.put(f"staging/{n}_{b}", df.where(F.col("batch_no") == b))
+                     for name, df in typed.items() for b in (2, 3)})
+        for b in (2, 3):
+            recorder.indicators(run_id, f"delta_batch_{b}", suites.delta_suite(raw, b))
+        recorder.end(run_id, "delta_staging", "SUCCEEDED")
     keys = {"customers": ("customer_id",), "order_headers": ("order_id",),
             "order_details": ("order_id", "product_id")}
     grid = spark.createDataFrame([(b, t) for b in (2, 3) for t in keys],
                                  "batch_no int, table_name string")
     parts = []
     for table, key in keys.items():
-        df = raw[table].filter(F.col("batch_no").isin(2, 3))
-        if table == "order_headers":
-            df = conform_order_headers(df)
+        df = quality.union_all([store.get(f"staging/{table}_{b}") for b in (2, 3)])
         rows = df.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"))
         distinct_rows = df.distinct().groupBy("batch_no").agg(F.count(F.lit(1)).alias("distinct_rows"))
         present = df
@@ -332,12 +348,23 @@ def count_reconcile(spark: SparkSession, root: str) -> DataFrame:
         quality.lines_to_facts(wh.integrity.accepted["order_details"], wh.initial.facts))
 
 
+def _logged(spark: SparkSession, process: str, checks: Callable[[], DataFrame]) -> DataFrame:
+    """Runs checks once, appends them to the indicator log under their own run, and returns them."""
+    store, recorder = _mart(spark, process)
+    run_id = recorder.start(process)
+    with recorder.failures(run_id, process):
+        found = store.put("checks", checks())
+        recorder.indicators(run_id, process, found)
+        recorder.end(run_id, process, "SUCCEEDED")
+    return found
+
+
 def staging_suite(spark: SparkSession, root: str) -> DataFrame:
-    return suites.staging_suite(first_batch_view(raw_tables(spark, root), 1))
+    return _logged(spark, "staging_suite", lambda: suites.staging_suite(first_batch_view(raw_tables(spark, root), 1)))
 
 
 def delta_suite(spark: SparkSession, root: str) -> DataFrame:
-    return suites.delta_suite(raw_tables(spark, root), 2)
+    return _logged(spark, "delta_suite", lambda: suites.delta_suite(raw_tables(spark, root), 2))
 
 
 def integrity_suite(spark: SparkSession, root: str) -> DataFrame:
@@ -400,9 +427,15 @@ def _repair_run(spark: SparkSession, root: str):
 
 
 def scd2_repair_dates(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.operators.remediation import scd2_repair_dates as repair
+    """Versions whose dates were repaired; the repaired dimension and its audit trail are written."""
+    from starmart.operators import remediation as rem
     _, inp = _repair_input(spark, root)
-    return repair(inp.dim_customer)[1]
+    repaired, changes = rem.scd2_repair_dates(inp.dim_customer)
+    store = Store(spark, new_workspace(spark, "repaired-dates"))
+    store.put("dim_customer", repaired)
+    store.put("audit", rem.audit(changes, "scd2", "dim_customer", F.col("customer_sk"), "valid_to", F.col("old_valid_to"),
+                                 F.col("new_valid_to"), "day_after_start"))
+    return changes
 
 
 def fill_delta_region(spark: SparkSession, root: str) -> DataFrame:
@@ -494,8 +527,16 @@ def remediation_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delta_remediation_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole repair run; returns its audit trail (repaired tables are written)."""
-    return _repair_run(spark, root).audit
+    """The whole repair run; returns its audit trail. Repaired tables, the report and what is left
+    are written."""
+    from starmart.plans.remediation_run import record_repairs
+    recorder = Recorder(spark, warehouse(spark, root).store)
+    run_id = recorder.start("delta_remediation")
+    with recorder.failures(run_id, "delta_remediation"):
+        repairs = _repair_run(spark, root)
+        record_repairs(recorder, run_id, repairs)
+        recorder.end(run_id, "delta_remediation", "SUCCEEDED")
+    return repairs.audit
 
 
 # --- analyses ------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import mart
 from starmart.plans.pipeline import (LoadedWarehouse, Recorder, initial_load, merge_deltas,
                                      publish_products)
-from starmart.plans.remediation_run import (history_for_repair, remediation_input, run_repairs,
+from starmart.plans.remediation_run import (history_for_repair, record_repairs, remediation_input, run_repairs,
                                             with_repaired_deltas)
 from starmart.plans.store import Store
 from starmart.sources.raw import batch_rows
@@ -22,15 +22,12 @@ def run_full(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> Lo
     rec = Recorder(spark, store)
     integrity, star = initial_load(spark, raw, store, recorder=rec)
     run_id = rec.start("remediation")
-    history = store.put("remediation_input/dim_customer",
-                        history_for_repair(star.dims["dim_customer"], raw))
-    repairs = run_repairs(remediation_input(raw, history), store)
-    rec.indicators(run_id, "remediation", repairs.verify.selectExpr(
-        "'remediation_verify' AS check", "check AS entity", "status",
-        "CASE WHEN status = 'FAIL' THEN 'HIGH' ELSE 'LOW' END AS severity",
-        "remaining AS failed_rows", "CAST(NULL AS BIGINT) AS total_rows",
-        "CAST(remaining AS DOUBLE) AS value", "'left after repairs' AS details"))
-    rec.end(run_id, "remediation", "SUCCEEDED")
+    with rec.failures(run_id, "remediation"):
+        history = store.put("remediation_input/dim_customer",
+                            history_for_repair(star.dims["dim_customer"], raw))
+        repairs = run_repairs(remediation_input(raw, history), store)
+        record_repairs(rec, run_id, repairs)
+        rec.end(run_id, "remediation", "SUCCEEDED")
     merged = merge_deltas(spark, with_repaired_deltas(raw, repairs.repaired), store, star, recorder=rec)
     publish_products(spark, store, merged.star, recorder=rec)
     return LoadedWarehouse(store, integrity, star, merged)

@@ -216,22 +216,24 @@ def product_frames(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def publish_products(spark: SparkSession, store: Store, star: Star,
-                     recorder: Recorder | None = None) -> DataFrame:
-    """Overwrite the three published tables, register them and record one run each.
-
-    Returns (table_name, row_count) of what was written.
-    """
+def publish_product(spark: SparkSession, store: Store, star: Star, name: str,
+                    recorder: Recorder | None = None) -> DataFrame:
+    """Overwrite one published table, register it and record the run; returns what was written."""
     rec = recorder or Recorder(spark, store)
-    counts = []
-    for name, df in product_frames(star).items():
-        run_id = rec.start(f"publish_{name}")
-        df.write.mode("overwrite").parquet(store.path(f"products/{name}"))
+    run_id = rec.start(f"publish_{name}")
+    with rec.failures(run_id, f"publish_{name}"):
+        product_frames(star)[name].write.mode("overwrite").parquet(store.path(f"products/{name}"))
         written = store.get(f"products/{name}")
-        n = written.count()
-        counts.append((name, n))
         rec.register([e for e in PRODUCT_ENTRIES if e[0] == name])
-        rec.end(run_id, f"publish_{name}", "SUCCEEDED", f"{n} rows")
+        rec.end(run_id, f"publish_{name}", "SUCCEEDED", f"{written.count()} rows")
+    return written
+
+
+def publish_products(spark: SparkSession, store: Store, star: Star,
+                     recorder: Recorder | None = None) -> DataFrame:
+    """Publish all three tables. Returns (table_name, row_count) of what was written."""
+    rec = recorder or Recorder(spark, store)
+    counts = [(name, publish_product(spark, store, star, name, rec).count()) for name, *_ in PRODUCT_ENTRIES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -223,3 +223,13 @@ def with_repaired_deltas(raw: Mapping[str, DataFrame], repaired: RemediationInpu
     customers = repaired.delta_customers.withColumn("country", F.col("delivered_country"))
     return {**raw, "customers": later("customers", customers),
             "order_headers": later("order_headers", repaired.delta_headers)}
+
+
+def record_repairs(recorder, run_id: str, repairs: RemediationResult) -> None:
+    """Appends what is left after the repairs to the indicators, and the report to that of former runs."""
+    recorder.indicators(run_id, "remediation", repairs.verify.selectExpr(
+        "'remediation_verify' AS check", "check AS entity", "status",
+        "CASE WHEN status = 'FAIL' THEN 'HIGH' ELSE 'LOW' END AS severity",
+        "remaining AS failed_rows", "CAST(NULL AS BIGINT) AS total_rows",
+        "CAST(remaining AS DOUBLE) AS value", "'left after repairs' AS details"))
+    recorder.store.append("mart/remediation_reports", repairs.report.select(F.lit(run_id).alias("run_id"), "*"))

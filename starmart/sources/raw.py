@@ -40,6 +40,17 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str] = RAW_TABLE
     return Tables({name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") for name in names})
 
 
+def read_what_exists(spark: SparkSession, root: str, names: Iterable[str] = RAW_TABLES) -> tuple[Tables, dict[str, str]]:
+    """The tables that can be opened, and an error for each of the others."""
+    found, errors = {}, {}
+    for name in names:
+        try:
+            found |= read_tables(spark, root, [name])
+        except Exception as error:
+            errors[name] = f"{type(error).__name__}: {error}"[:300]
+    return Tables(found), errors
+
+
 def batch_rows(df: DataFrame, batch_no: int, keep_batch: bool = False) -> DataFrame:
     """Rows of one delivery batch; the filter reaches the Parquet scan."""
     out = df.filter(F.col("batch_no") == F.lit(batch_no))
