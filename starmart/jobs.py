@@ -731,3 +731,32 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
         recorder.metrics(run_id, profile.profile_metrics(found))
         recorder.end(run_id, "column_profile", "SUCCEEDED")
     return found
+
+
+def indicator_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting shifts in the blank and impossible values of incoming orders. The indicator log gets all
+    weekly rates, and a warning for each shift."""
+    from starmart.operators import drift
+    raw = raw_tables(spark, root)
+    store, recorder = _mart(spark, "drift")
+    run_id = recorder.start("indicator_drift")
+    with recorder.failures(run_id, "indicator_drift"):
+        weekly = store.put("weekly", drift.weekly_hits(raw["order_headers"], raw["order_details"]))
+        found = store.put("shifts", drift.indicator_drift(weekly))
+        recorder.indicators(run_id, "weekly", weekly.selectExpr(
+            "'weekly_rate' AS check", "indicator AS entity", "'PASS' AS status", "'LOW' AS severity", "hits AS failed_rows",
+            "rows AS total_rows", "hits / rows AS value", "concat('week of ', week) AS details"))
+        recorder.indicators(run_id, "drift", found.selectExpr(
+            "'indicator_drift' AS check", "indicator AS entity", "'WARNING' AS status", "'MEDIUM' AS severity",
+            "CAST(NULL AS BIGINT) AS failed_rows", "CAST(NULL AS BIGINT) AS total_rows", "rate_after AS value",
+            "concat('since ', shift_week, ', before ', rate_before) AS details"))
+        recorder.end(run_id, "indicator_drift", "SUCCEEDED")
+    return found
+
+
+def sales_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers, units and sales for any mix of month, category, country and shipper."""
+    wh = warehouse(spark, root)
+    if wh.store.finished("products/sales_dashboard"):
+        return wh.store.get("products/sales_dashboard")
+    return publish_product(spark, wh.store, wh.merged.star, "sales_dashboard")

@@ -64,3 +64,16 @@ PUBLISH_DATA_PRODUCTS_SQL = (
     f"SELECT 'monthly_sales' AS table_name, (SELECT count(*) FROM ({MONTHLY_SALES_SQL})) AS row_count "
     f"UNION ALL SELECT 'employee_performance', (SELECT count(*) FROM ({EMPLOYEE_PERFORMANCE_SQL})) "
     f"UNION ALL SELECT 'shipper_logistics', (SELECT count(*) FROM ({SHIPPER_LOGISTICS_SQL}))")
+
+SALES_DASHBOARD_SQL = MERGED_CTES + """
+, sales AS (
+    SELECT CAST(date_trunc('month', strptime(CAST(f.date_sk AS VARCHAR), '%Y%m%d')) AS DATE) AS month, p.category_name, g.country,
+           s.company_name AS shipper_name, f.order_id, c.customer_id, f.quantity, f.amount
+    FROM facts3 f LEFT JOIN d_product p USING (product_sk) LEFT JOIN d_geography g USING (geography_sk)
+    LEFT JOIN d_shipper s USING (shipper_sk) LEFT JOIN dim3 c USING (customer_sk))
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(category_name) = 0 THEN 'category_name' END,
+                 CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(shipper_name) = 0 THEN 'shipper_name' END) AS axes,
+       month, category_name, country, shipper_name, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_sales
+FROM sales GROUP BY CUBE (month, category_name, country, shipper_name)"""

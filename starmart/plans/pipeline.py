@@ -50,6 +50,7 @@ PRODUCT_ENTRIES = (
     ("shipper_logistics", "Freight cost and volume per quarter, shipper and destination",
      "product"),
 )
+DASHBOARD_ENTRIES = (("sales_dashboard", "Sales for any mix of month, category, country and shipper", "product"),)
 
 
 class GateFailed(RuntimeError):
@@ -213,6 +214,7 @@ def product_frames(star: Star) -> dict[str, DataFrame]:
                                                               d["dim_employee"]),
         "shipper_logistics": products.shipper_logistics(star.facts, d["dim_date"],
                                                         d["dim_shipper"], d["dim_geography"]),
+        "sales_dashboard": products.sales_dashboard(star.facts, d),
     }
 
 
@@ -224,14 +226,14 @@ def publish_product(spark: SparkSession, store: Store, star: Star, name: str,
     with rec.failures(run_id, f"publish_{name}"):
         product_frames(star)[name].write.mode("overwrite").parquet(store.path(f"products/{name}"))
         written = store.get(f"products/{name}")
-        rec.register([e for e in PRODUCT_ENTRIES if e[0] == name])
+        rec.register([e for e in PRODUCT_ENTRIES + DASHBOARD_ENTRIES if e[0] == name])
         rec.end(run_id, f"publish_{name}", "SUCCEEDED", f"{written.count()} rows")
     return written
 
 
 def publish_products(spark: SparkSession, store: Store, star: Star,
                      recorder: Recorder | None = None) -> DataFrame:
-    """Publish all three tables. Returns (table_name, row_count) of what was written."""
+    """Publish the three sales, staff and logistics tables. Returns (table_name, row_count) of what was written."""
     rec = recorder or Recorder(spark, store)
     counts = [(name, publish_product(spark, store, star, name, rec).count()) for name, *_ in PRODUCT_ENTRIES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -66,6 +66,7 @@ CASES = [
     (jobs.integrity_suite, quality_sql.INTEGRITY_SUITE_SQL),
     (jobs.fact_sales_geography_fan_out, warehouse_sql.FACT_SALES_GEOGRAPHY_FAN_OUT_SQL),
     (jobs.publish_data_products, products_sql.PUBLISH_DATA_PRODUCTS_SQL),
+    (jobs.sales_dashboard, products_sql.SALES_DASHBOARD_SQL),
     (jobs.delta_availability, staging_sql.DELTA_AVAILABILITY_SQL),
     (jobs.delta_stage_load, staging_sql.DELTA_STAGE_LOAD_SQL),
     (jobs.stage_raw_batches, staging_sql.STAGE_RAW_BATCHES_SQL),
