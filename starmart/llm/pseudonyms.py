@@ -22,9 +22,11 @@ ROUNDS = 8
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+LONGEST_PART = 128  # characters that are permuted as one number
+
 #: What to look for, one alternative for each kind. Numbers don't begin or end inside a longer one.
 PATTERN = re.compile(r"""
-    (?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
+    (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?P<secret>(?i:\b(?:token|secret|password|api[_-]?key|access[_-]?key)\b["']?\s*[:=]\s*)["']?[A-Za-z0-9+/_-]{16,})
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<date>(?<![\w-])\d{4}-\d\d-\d\d(?![\w-]) | (?<![\w/.])\d{1,2}[/.]\d{1,2}[/.]\d{4}(?![\w/]))
@@ -55,16 +57,18 @@ class Feistel:
             left, right = divmod(value, side)
             for n in reversed(range(ROUNDS)) if back else range(ROUNDS):
                 if back:
-                    left, right = (right - self.noise(left, n, kind, size)) % side, left
+                    left, right = (right - self.noise(left, n, kind, size, side)) % side, left
                 else:
-                    left, right = right, (left + self.noise(right, n, kind, size)) % side
+                    left, right = right, (left + self.noise(right, n, kind, size, side)) % side
             value = left * side + right
             if value < size:
                 return value
 
-    def noise(self, value: int, n: int, kind: str, size: int) -> int:
-        text = f"{kind}|{size}|{n}|{value}".encode()
-        return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=16).digest(), "big")
+    def noise(self, value: int, n: int, kind: str, size: int, side: int) -> int:
+        """A number that covers all of a half, however long it is."""
+        half = side.bit_length() // 8 + 1
+        text = self.key + f"{kind}|{size:x}|{n}|".encode() + value.to_bytes(half, "big")
+        return int.from_bytes(hashlib.shake_256(text).digest(half + 8), "big")
 
 
 def luhn_digit(digits: str) -> str:
@@ -74,7 +78,8 @@ def luhn_digit(digits: str) -> str:
 
 
 def iban_valid(text: str) -> bool:
-    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+    plain = text.replace(" ", "")
+    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
 class Pseudonymiser:
@@ -82,7 +87,10 @@ class Pseudonymiser:
         self.feistel = Feistel(key)
 
     def symbols(self, text: str, alphabet: str, kind: str, back: bool) -> str:
-        """Permutes the strings of this length over ``alphabet``."""
+        """Permutes the strings of this length over ``alphabet``; long ones part by part."""
+        if len(text) > LONGEST_PART:
+            return "".join(self.symbols(text[at:at + LONGEST_PART], alphabet, f"{kind} {at}", back)
+                           for at in range(0, len(text), LONGEST_PART))
         base, value = len(alphabet), 0
         for char in text:
             value = value * base + alphabet.index(char)
@@ -128,13 +136,13 @@ class Pseudonymiser:
             return None
         if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
             return None
-        # Only among days that are read in the same order again
-        ambiguous = mark != "-"
+        # Days up to the 12th stay among themselves, so that every spelling of a day can be read in
+        # its own order again and all of them get the same new day
         value = day.toordinal() - FIRST_DAY
         while True:
             value = self.feistel.permute(value, LAST_DAY - FIRST_DAY + 1, "date", back)
             new = date.fromordinal(FIRST_DAY + value)
-            if not ambiguous or (new.day > 12) == (day.day > 12):
+            if (new.day > 12) == (day.day > 12):
                 break
         fields = {order[0]: new.year, order[1]: new.month, order[2]: new.day}
         return mark.join(f"{fields[k]:0{4 if k == order[0] else 2}d}" for k in range(3))
@@ -155,12 +163,19 @@ class Pseudonymiser:
         return self.refill(text, new)
 
     def iban(self, text: str, back: bool) -> str | None:
-        plain = text.replace(" ", "")
-        if not 15 <= len(plain) <= 34 or not iban_valid(plain):
+        """Replaces the longest valid number that ``text`` starts with; words in capitals may follow."""
+        ends = [len(text), *(k for k in reversed(range(len(text))) if text[k] == " ")]
+        end = next((e for e in ends if iban_valid(text[:e])), None)
+        if end is None:
             return None
-        account = self.characters(plain[4:], "iban", back)
-        remainder = int("".join(str(int(c, 36)) for c in account + plain[:2] + "00")) % 97
-        return self.refill(text, f"{plain[:2]}{98 - remainder:02d}{account}")
+        new = text[:end]
+        while True:
+            plain = new.replace(" ", "")
+            account = self.characters(plain[4:], "iban", back)
+            remainder = int("".join(str(int(c, 36)) for c in account + plain[:2] + "00")) % 97
+            new = self.refill(new, f"{plain[:2]}{98 - remainder:02d}{account}")
+            if not any(iban_valid(new + text[end:e]) for e in ends if e > end):  # else it would be read as longer
+                return new + text[end:]
 
     @staticmethod
     def refill(text: str, characters: str) -> str:
