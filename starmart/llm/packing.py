@@ -31,6 +31,8 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
 CACHED_WORDS = 100_000
 
 
+END_OF_TEXT = "<|endoftext|>"  # its id follows those of the vocabulary
+
 #: How the vocabulary's tokenizer splits a text before it merges bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,9 +44,9 @@ class WordIds(dict):
     wherever it stands. The cache starts anew when it is full.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], end_of_text: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.end_of_text = encode, array("I", [end_of_text]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self.encode(" " + word)).tobytes()
@@ -55,8 +57,11 @@ class WordIds(dict):
         return ids
 
     def document(self, text: str) -> bytes:
-        """Ids of a whole text. Runs of spaces form tokens of their own, so texts that
-        have them are encoded in one go."""
+        """Ids of a whole text. The tokenizer's own mark for a text's end is one token where a
+        text has it. Runs of spaces form tokens of their own, so texts that have them are
+        encoded in one go."""
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.document, text.split(END_OF_TEXT)))
         if "  " in text:
             return array("I", self.encode(text)).tobytes()
         first, *rest = text.split(" ")
@@ -68,8 +73,8 @@ def load_word_ids(vocabulary: str) -> WordIds:
     """``vocabulary``: a file's lines, each a token in base 64 and its id, which is its rank."""
     import tiktoken
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
-    # Strings of special tokens in a text are ordinary text
-    return WordIds(tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary)
+    return WordIds(tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary,
+                   len(ranks))
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:

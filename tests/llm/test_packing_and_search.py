@@ -18,9 +18,8 @@ from starmart.llm.packing import best_fit, pack_documents, plan_sequences
 def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, small_dir):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
-    extra = [(-1, "a  b   c\n\n d \n e\t\tf <|endoftext|> it's  "), (-2, " lead"), (-3, None), (-4, "  x 　 y")]
+    extra = [(-1, "a  b   c\n\n d \n e\t\tf <|endoftext|> it's  "), (-2, " lead"), (-5, "<|endoftext|>"), (-6, "x <|endoftext|><|endoftext|> y  <|endoftext|"), (-3, None), (-4, "  x 　 y")]
     docs = docs.unionByName(spark.createDataFrame(extra, docs.schema))
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     sequences, starts = defaultdict(list), defaultdict(list)
