@@ -140,7 +140,7 @@ class LanguageModel:
         self.learn(set().union(*found))
         labels, certain = [], []
         for words in found:
-            if not self.languages or not any(w.isalpha() for w in words):
+            if not self.languages or not any(c.isalpha() for w in words for c in w):
                 labels.append(UNDETERMINED), certain.append(0.0)
                 continue
             total = self.scores[np.fromiter(map(self.row.__getitem__, words), int, len(words))].sum(axis=0)

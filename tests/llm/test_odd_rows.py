@@ -32,6 +32,7 @@ ROWS = [
     (7, LONG, "en", "a", len(LONG)),
     (8, LONG + " end", "en", "a", len(LONG)),
     (9, "one", "en", "c", 3),
+    (10, "H₂O", None, "c", 3),
 ]
 #: Names that the operators could use for columns of their own
 CLASHING = ("row", "node", "found", "new", "part", "rank", "kept", "score", "weight", "text_hash", "band", "line",
@@ -73,7 +74,7 @@ def test_defined_answers(odd):
     assert near[2, 8] == (1, False)
     assert [v for (i, n), v in near.items() if i == 8] == [(7, False)]
     languages = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_language(odd).collect()}
-    assert all(languages[k] == ("und", 0.0) for k in (3, 4, 5, 6))
+    assert all(languages[k] == ("und", 0.0) for k in (3, 4, 5, 6)) and languages[10][0] in ("de", "en")
     texts = {r["doc_id"]: r["text"] for r in remove_repeated_lines(odd).collect()}
     assert texts[3] is None and texts[4] == "" and texts[5] == " \n\t \n"
 
