@@ -73,9 +73,10 @@ def counted(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("n_tokens long, counts binary")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            counts = [word_counts(t) for t in texts]
-            yield pd.DataFrame({"n_tokens": [int(c.sum()) for c in counts],
-                                "counts": [c.astype("<u4").tobytes() for c in counts]})
+            for at in range(0, len(texts), 500):  # in lots, so that few counts are held at a time
+                counts = [word_counts(t) for t in texts.iloc[at:at + 500]]
+                yield pd.DataFrame({"n_tokens": [int(c.sum()) for c in counts],
+                                    "counts": [c.astype("<u4").tobytes() for c in counts]})
 
     return docs.select("doc_id", F.col("source").cast("string"), F.col("lang").cast("string"),
                        count(F.col("text").cast("string")).alias("made")).select("doc_id", "source", "lang", "made.*")
