@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,8 @@ from starmart.llm.common import tokenizer_file, unit_hash, with_fields
 
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"  # marks a word's first piece in the vocabulary
-LONGEST_WORD = 24  # longer words are cut, so that no probability underflows
+STRIDE = 24  # characters after which probabilities are rescaled, so that none underflows
+LOT_CELLS = 500_000  # words times characters that are scored at a time
 CACHED_WORDS = 100_000
 UNDETERMINED = "und"
 
@@ -82,27 +83,55 @@ class Pieces:
         return np.concatenate(found) if found else np.empty((0, 4), int)
 
 
-def chunks(word: str) -> list[str]:
-    marked = WORD_START + word
-    return [marked[k:k + LONGEST_WORD] for k in range(0, len(marked), LONGEST_WORD)]
+def by_length(words: Iterable[str]) -> list[str]:
+    return sorted(words, key=lambda w: (len(w), w))
 
 
-def forward(spans: np.ndarray, size: np.ndarray, chance: np.ndarray, ends: bool = False) -> np.ndarray:
+def lots(words: list[str], cells: int = LOT_CELLS) -> Iterator[list[str]]:
+    """Parts of a list sorted by length whose tables have at most ``cells`` places, one word at least."""
+    begin = 0
+    for k, word in enumerate(words):
+        if k > begin and (k + 1 - begin) * (len(word) + 1) > cells:
+            yield words[begin:k]
+            begin = k
+    if words:
+        yield words[begin:]
+
+
+def forward(spans: np.ndarray, size: np.ndarray, chance: np.ndarray, ends: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """``table[word, k]``: the summed probability of all ways to cut the first k characters,
-    for each language. With ``ends``, of the characters from k on. ``size``: the words' lengths."""
-    n_words = len(size)
-    table = np.zeros((n_words, LONGEST_WORD + 1, chance.shape[1]))
+    for each language. With ``ends``, of the characters from k on. ``size``: the words' lengths.
+
+    Values of long words would underflow, so those of each ``STRIDE`` places have a unit of
+    their own: the second result holds its logarithm for (word, stride, language).
+    """
+    n_words, longest = len(size), int(size.max(initial=0))
+    table = np.zeros((n_words, longest + 1, chance.shape[1]))
+    unit = np.zeros((n_words, longest // STRIDE + 1, chance.shape[1]))
     table[np.arange(n_words), size if ends else 0] = 1
     source, target = (2, 1) if ends else (1, 2)
     order = np.argsort(spans[:, target], kind="stable")
-    bounds = np.searchsorted(spans[order, target], np.arange(LONGEST_WORD + 2))
-    for at in range(LONGEST_WORD - 1, -1, -1) if ends else range(1, LONGEST_WORD + 1):
+    bounds = np.searchsorted(spans[order, target], np.arange(longest + 2))
+    for at in range(longest - 1, -1, -1) if ends else range(1, longest + 1):
+        stride, before = at // STRIDE, at + 1 if ends else at - 1
+        if before // STRIDE != stride:
+            last = table[:, before]
+            reached = (last > 0) & (before <= size)[:, None]
+            unit[:, stride] = np.where(reached, unit[:, before // STRIDE] + np.log(np.where(reached, last, 1)), 0)
         here = spans[order[bounds[at]:bounds[at + 1]]]
         if len(here):
             value = table[here[:, 0], here[:, source]] * chance[here[:, 3]]
+            if longest >= STRIDE:
+                value *= np.exp(unit[here[:, 0], here[:, source] // STRIDE] - unit[here[:, 0], stride])
             for language in range(chance.shape[1]):
                 table[:, at, language] += np.bincount(here[:, 0], value[:, language], n_words)
-    return table
+    return table, unit
+
+
+def log_total(table: np.ndarray, unit: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Log-probability of whole words, from the forward table."""
+    word = np.arange(len(size))
+    return np.log(table[word, size]) + unit[word, size // STRIDE]
 
 
 class LanguageModel:
@@ -119,18 +148,16 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        parts = [chunks(w) for w in words]
-        flat = [c for p in parts for c in p]
-        size = np.array([len(c) for c in flat], int)
-        logs = np.log(forward(self.pieces.spans(flat), size, self.chance)[np.arange(len(flat)), size])
-        return np.add.reduceat(logs, np.cumsum([0, *(len(p) for p in parts[:-1])]))
+        marked = [WORD_START + w for w in words]
+        size = np.array([len(w) for w in marked], int)
+        return log_total(*forward(self.pieces.spans(marked), size, self.chance), size)
 
     def learn(self, words: set[str]) -> None:
         """Scores the words not seen yet."""
-        new = sorted(words - self.row.keys())
+        new = by_length(words - self.row.keys())
         if len(self.row) + len(new) > CACHED_WORDS:
-            self.row, self.scores, new = {}, self.scores[:0], sorted(words)
-        parts = [self.word_scores(new[at:at + 20_000]) for at in range(0, len(new), 20_000)]
+            self.row, self.scores, new = {}, self.scores[:0], by_length(words)
+        parts = [self.word_scores(some) for some in lots(new)]
         self.row.update(zip(new, range(len(self.row), len(self.row) + len(new)), strict=True))
         self.scores = np.concatenate([self.scores, *parts])
 
@@ -156,20 +183,19 @@ def train(samples: list[tuple[str, str]], pieces: Pieces, rounds: int = 4) -> La
         return LanguageModel([], pieces, np.empty((len(pieces), 0)))
     counts = [Counter() for _ in languages]
     for lang, text in samples:
-        counts[languages.index(lang)].update(c for w in words_of(text) for c in chunks(w))
-    words, lots = sorted(set().union(*counts)), []
-    for at in range(0, len(words), 5000):  # in lots, so that memory stays small
-        some = words[at:at + 5000]
-        lots.append((pieces.spans(some), np.array([len(w) for w in some], int),
-                     np.array([[c[w] for c in counts] for w in some], float)))
+        counts[languages.index(lang)].update(WORD_START + w for w in words_of(text))
+    prepared = []
+    for some in lots(by_length(set().union(*counts)), LOT_CELLS // 4):  # in lots, so that memory stays small
+        prepared.append((pieces.spans(some), np.array([len(w) for w in some], int),
+                         np.array([[c[w] for c in counts] for w in some], float)))
     chance = np.full((len(pieces), len(languages)), 1 / len(pieces))
     for _ in range(rounds):
         expected = np.full(chance.shape, 0.01)  # no piece is impossible
-        for spans, size, times in lots:
-            before, after = forward(spans, size, chance), forward(spans, size, chance, ends=True)
-            total = before[np.arange(len(size)), size]
-            used = (before[spans[:, 0], spans[:, 1]] * chance[spans[:, 3]] * after[spans[:, 0], spans[:, 2]]
-                    * (times / total)[spans[:, 0]])
+        for spans, size, times in prepared:
+            (before, unit), (after, end_unit) = forward(spans, size, chance), forward(spans, size, chance, ends=True)
+            word, begin, end, piece = spans.T
+            scale = unit[word, begin // STRIDE] + end_unit[word, end // STRIDE] - log_total(before, unit, size)[word]
+            used = before[word, begin] * chance[piece] * after[word, end] * np.exp(scale) * times[word]
             for language in range(len(languages)):
                 expected[:, language] += np.bincount(spans[:, 3], used[:, language], len(pieces))
         chance = expected / expected.sum(axis=0)

@@ -32,6 +32,8 @@ EMPTY = frozenset("area base col embed hr img input link meta param source track
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = frozenset("ul ol dl table".split())
+#: What a head may hold, besides elements that are skipped anyway; all else ends it.
+IN_HEAD = frozenset("title meta link base basefont bgsound".split())
 NOT_SHOWN = frozenset(("head", "title"))
 
 
@@ -64,6 +66,9 @@ def leaf_blocks(page: str | None) -> list[Block]:
 
     for match in TOKEN.finditer(page or ""):
         _, closing, tag, attributes, text = match.groups()
+        if stack and stack[-1][0] == "head" and (text.strip() if text is not None else tag and tag.lower() not in IN_HEAD | {"head"}):
+            end_block()
+            stack.pop()
         if text is not None:
             parts.append(text)
             linked += len(text.strip()) * in_link
@@ -85,8 +90,6 @@ def leaf_blocks(page: str | None) -> list[Block]:
             continue
         if stack and stack[-1][0] == "p":
             stack.pop()
-        if stack and tag in ("body", "header", "main", "nav", "article", "div") and stack[-1][0] == "head":
-            stack.pop()
         ended = ENDS.get(tag, ())
         inner = next((k for k in reversed(range(len(stack))) if stack[k][0] in ended or stack[k][0] in CONTAINERS), None)
         if inner is not None and stack[inner][0] in ended:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.language import identify_language
+from starmart.llm.language import WORD_START, LanguageModel, Pieces, identify_language
+from starmart.llm.language import train as train_language
 from starmart.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, GNU_LICENSES, GNU_NOTICE, GNU_PLACES, MIT, TEMPLATES
 from starmart.llm.licenses import LicenseScanner, align, increasing
 from starmart.llm.main_text import leaf_blocks, train
@@ -23,6 +24,45 @@ def test_languages_of_texts_held_out(spark, mid_dir):
     assert right >= 0.97 * total
 
 
+def every_cut(word):
+    """All ways to cut a word, by trying each first piece."""
+    return [[]] if not word else [[word[:k], *rest] for k in range(1, len(word) + 1) for rest in every_cut(word[k:])]
+
+
+def test_word_scores_sum_over_all_segmentations():
+    known = [WORD_START, "a", "b", "ab", "ba", "aba", WORD_START + "a", WORD_START + "ab"]
+    pieces = Pieces(known)
+    number = {p: k for k, p in enumerate(sorted(known))}
+    chance = np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 2).T
+    model = LanguageModel(["x", "y"], pieces, chance)
+    for word in ("a", "ab", "abab", "babaabcab"):
+        cuts = [c for c in every_cut(WORD_START + word) if all(p in number or len(p) == 1 for p in c)]
+        expected = sum(np.prod([chance[number.get(p, len(pieces) - 1)] for p in cut], axis=0) for cut in cuts)
+        assert model.word_scores([word])[0] == pytest.approx(np.log(expected))
+
+
+def test_long_words_are_summed_whole():
+    pieces = Pieces([WORD_START, "a", "b", "ab", "aba"])
+    chance = np.random.default_rng(2).dirichlet(np.ones(len(pieces)), 2).T * [1e-9, 1]
+    model = LanguageModel(["x", "y"], pieces, chance)
+    number = {p: k for k, p in enumerate(sorted([WORD_START, "a", "b", "ab", "aba"]))}
+    words = ["ab" * 500, "a" * 23, "b" * 24, "aba" * 16, "a"]
+    for word, found in zip(words, model.word_scores(words)):
+        logs = [np.log(chance[number[WORD_START]])]  # the same sum in logarithms, one place at a time
+        for k in range(1, len(word) + 1):
+            logs.append(np.logaddexp.reduce([logs[k - len(p)] + np.log(chance[number[p]])
+                                             for p in ("a", "b", "ab", "aba") if word[:k].endswith(p)]))
+        assert found == pytest.approx(logs[-1])
+    trained = train_language([("x", "ab" * 400 + " aab"), ("y", "a" * 800 + " aab")], pieces)
+    assert np.isfinite(trained.chance).all() and trained.predict(["ab" * 300, "aa" * 300])[0] == ["x", "y"]
+
+
+def test_head_ends_at_what_it_cannot_hold():
+    for start in ("<h1>Big</h1>", "<p>Big</p>", "<section>Big</section>", "<b>Big</b>", "Big"):
+        page = f"<html><head><title>T</title><meta name=a>\n<style>x</style> {start}<p>More text</p>"
+        assert [b.text for b in leaf_blocks(page)] == ["Big", "More text"]
+
+
 def test_main_text_of_pages_held_out():
     model = train(labelled_pages(300))
     labels = [(b.main, found) for page in labelled_pages(200, seed=9)
