@@ -22,8 +22,11 @@ from starmart.operators.facts import fact_output, fact_sales
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.merge import delta_customers, detect_changes
 from starmart.plans.ledger import Ledger
-from starmart.plans.pipeline import LoadedWarehouse, Recorder, build_warehouse, merge_counts, publish_product, publish_products, stage_tables
+from starmart.plans.parallel import in_parallel
+from starmart.plans.pipeline import (DASHBOARD_ENTRIES, GateFailed, LoadedWarehouse, Recorder, build_warehouse, merge_counts,
+                                     publish_product, publish_products, stage_tables)
 from starmart.plans.store import Store
+from starmart.plans.warehouse import merge_batches, stored_integrity, stored_star
 from starmart.session import new_workspace
 from starmart.sources.conform import conform_country_facts, conform_order_headers, conversion_report
 from starmart.sources.raw import Tables, first_batch_view, read_tables, read_what_exists
@@ -760,3 +763,51 @@ def sales_dashboard(spark: SparkSession, root: str) -> DataFrame:
     if wh.store.finished("products/sales_dashboard"):
         return wh.store.get("products/sales_dashboard")
     return publish_product(spark, wh.store, wh.merged.star, "sales_dashboard")
+
+
+def quality_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per suite and table, how its checks ended and whether to process it; published and registered.
+    A failed gate doesn't stop it: the warehouse is then built for these checks alone."""
+    raw = raw_tables(spark, root)
+    store, recorder = _mart(spark, "quality-dashboard")
+    run_id = recorder.start("quality_dashboard")
+    with recorder.failures(run_id, "quality_dashboard"):
+        try:
+            wh = warehouse(spark, root)
+            accepted, initial, final = wh.integrity.accepted, wh.initial, wh.merged.star
+        except GateFailed:
+            accepted = stored_integrity(raw, store).accepted
+            initial = stored_star(accepted, store)
+            final = merge_batches(initial, raw, store=store).star
+        found = {
+            "staging_suite": suites.staging_suite(first_batch_view(raw, 1)),
+            "integrity_suite": suites.integrity_suite(accepted),
+            "ingestion_gate": suites.ingestion_gate(accepted),
+            "integration_suite": suites.integration_suite(initial.facts, accepted["order_details"]),
+            "post_update_suite": suites.post_update_suite(final.facts, final.dims["dim_customer"]),
+            "delta_suite:2": suites.delta_suite(raw, 2), "delta_suite:3": suites.delta_suite(raw, 3)}
+        written = in_parallel({name: (lambda n=name, df=df: store.put(f"checks/{n.replace(':', '_')}", df))
+                               for name, df in found.items()})
+        published = store.put("products/quality_dashboard", suites.quality_dashboard(quality.union_all(
+            [df.select(F.lit(name).alias("suite"), "check", "entity", "status", "severity") for name, df in written.items()])))
+        recorder.register([e for e in DASHBOARD_ENTRIES if e[0] == "quality_dashboard"])
+        recorder.end(run_id, "quality_dashboard", "SUCCEEDED")
+    return published
+
+
+def withdraw_delta_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The facts without the first delta batch. This happens on a branch of the warehouse, so that its own
+    tables and products stay as the merges left them."""
+    from starmart.plans.withdrawal import facts_with_customers, withdraw_batch
+    wh = warehouse(spark, root)
+    branch = Ledger(wh.store).branch(f"withdrawal/{uuid.uuid4().hex}")
+    return facts_with_customers(withdraw_batch(spark, raw_tables(spark, root), branch, wh.initial, 2,
+                                               published=Store(spark, wh.store.path(f"{branch.name}_published"))))
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the delivered tables that determine others, exactly or nearly."""
+    from starmart.plans.dependency_search import search_tables
+    names = ("customers", "customer_changes", "order_headers", "order_details", "products", "suppliers", "employees",
+             "territories", "country_facts")
+    return search_tables(spark, read_tables(spark, root, names), Store(spark, new_workspace(spark, "dependencies")))

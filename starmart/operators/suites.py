@@ -168,3 +168,19 @@ def delta_availability(raw: Mapping[str, DataFrame], batches=(2, 3)) -> DataFram
         "first_order_date", "last_order_date",
         F.when(F.col("table_name") == "order_headers",
                F.coalesce(F.col("dated_orders"), F.lit(0))).cast("bigint").alias("dated_orders"))
+
+
+def quality_dashboard(checks: DataFrame) -> DataFrame:
+    """How each suite's checks ended per table, and whether to process the table.
+
+    ``checks`` are rows of several suites with the suite's name in ``suite``. Roll-ups over other
+    checks don't count. A critical check rejects the table, and any other failure lets only part of it pass.
+    """
+    return (checks.where(~F.col("check").isin("integrity_rollup", "gate"))
+            .groupBy("suite", F.regexp_extract("entity", "^[A-Za-z0-9_]*", 0).alias("table_name"))
+            .agg(F.count(F.lit(1)).alias("checks"), F.count_if(F.col("status") == "PASS").alias("passed"),
+                 F.count_if(F.col("status") == "WARNING").alias("warnings"),
+                 F.count_if(F.col("status").isin("FAIL", "CRITICAL", "ERROR")).alias("failed"),
+                 F.count_if(F.col("severity") == "CRITICAL").alias("_critical"))
+            .withColumn("decision", F.when(F.col("_critical") > 0, "reject").when(F.col("failed") > 0, "partial")
+                        .otherwise("process")).drop("_critical"))

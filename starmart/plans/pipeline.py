@@ -50,7 +50,8 @@ PRODUCT_ENTRIES = (
     ("shipper_logistics", "Freight cost and volume per quarter, shipper and destination",
      "product"),
 )
-DASHBOARD_ENTRIES = (("sales_dashboard", "Sales for any mix of month, category, country and shipper", "product"),)
+DASHBOARD_ENTRIES = (("sales_dashboard", "Sales for any mix of month, category, country and shipper", "product"),
+                     ("quality_dashboard", "How each suite's checks ended per table, with a decision", "product"))
 
 
 class GateFailed(RuntimeError):

@@ -73,6 +73,8 @@ CASES = [
     (jobs.fill_delta_region, staging_sql.FILL_DELTA_REGION_SQL),
     (jobs.inherit_shipping, staging_sql.INHERIT_SHIPPING_SQL),
     (jobs.scd2_repair_dates, warehouse_sql.SCD2_REPAIR_DATES_SQL),
+    (jobs.quality_dashboard, quality_sql.QUALITY_DASHBOARD_SQL),
+    (jobs.withdraw_delta_batch, warehouse_sql.FACTS_WITHOUT_BATCH_2_SQL),
     (jobs.employee_territory_coverage, staging_sql.EMPLOYEE_TERRITORY_COVERAGE_SQL),
 ]
 
