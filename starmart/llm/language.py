@@ -23,7 +23,7 @@ from starmart.llm.common import tokenizer_file, unit_hash, with_fields
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"  # marks a word's first piece in the vocabulary
 STRIDE = 24  # characters after which probabilities are rescaled, so that none underflows
-LOT_CELLS = 500_000  # words times characters that are scored at a time
+LOT_CELLS = 125_000  # words times characters that are scored at a time
 CACHED_WORDS = 100_000
 UNDETERMINED = "und"
 
@@ -185,7 +185,7 @@ def train(samples: list[tuple[str, str]], pieces: Pieces, rounds: int = 4) -> La
     for lang, text in samples:
         counts[languages.index(lang)].update(WORD_START + w for w in words_of(text))
     prepared = []
-    for some in lots(by_length(set().union(*counts)), LOT_CELLS // 4):  # in lots, so that memory stays small
+    for some in lots(by_length(set().union(*counts))):  # in lots, so that memory stays small
         prepared.append((pieces.spans(some), np.array([len(w) for w in some], int),
                          np.array([[c[w] for c in counts] for w in some], float)))
     chance = np.full((len(pieces), len(languages)), 1 / len(pieces))
