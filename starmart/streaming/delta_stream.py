@@ -51,17 +51,19 @@ def _land(layout: StreamLayout, table: str):
     return sink
 
 
+def drain(streams: Mapping[str, DataFrame], layout: StreamLayout) -> None:
+    """Copy what each stream has available into ``received``."""
+    queries = [stream.writeStream.foreachBatch(_land(layout, table))
+               .option("checkpointLocation", layout.checkpoint(table))
+               .trigger(availableNow=True).start() for table, stream in streams.items()]
+    for q in queries:
+        q.awaitTermination()
+
+
 def receive(spark: SparkSession, sources: Mapping[str, str], schemas: Mapping[str, StructType],
             layout: StreamLayout) -> None:
     """Drain what is available on each table's landing folder into ``received``."""
-    queries = []
-    for table in STREAMED_TABLES:
-        stream = (spark.readStream.schema(schemas[table]).parquet(sources[table]))
-        queries.append(stream.writeStream.foreachBatch(_land(layout, table))
-                       .option("checkpointLocation", layout.checkpoint(table))
-                       .trigger(availableNow=True).start())
-    for q in queries:
-        q.awaitTermination()
+    drain({t: spark.readStream.schema(schemas[t]).parquet(sources[t]) for t in STREAMED_TABLES}, layout)
 
 
 def received_rows(spark: SparkSession, layout: StreamLayout, table: str,

@@ -1,101 +1,60 @@
 """Order lines meet their order headers while both stream in.
 
-Both streams deliver in ``batch_no`` order, and either may run ahead. A batch number stands for a
-day of event time, so the streams' common watermark tells which batches are complete in both. An
-order's state holds its undecided lines and the headers that these or later lines may need; a
-timer wakes it when the batch that it waits for is complete.
+Both streams deliver in ``batch_no`` order, and either may run ahead. What arrives is received into
+a table first, where lines wait. A batch is complete once both streams have shown a later one; each
+run then joins the lines that the newly complete batches decide with the headers received so far.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions.dates import parse_text_timestamp
 from starmart.functions.money import line_amount
+from starmart.operators.keys import greatest_per_key
+from starmart.session import path_exists
+from starmart.streaming.delta_stream import StreamLayout, drain, received_rows
 
-DAY = 86_400_000  # milliseconds
-MATCHES = ("batch_no int, order_id bigint, product_id bigint, outcome string, header_batch int, customer_id string, "
-           "order_date string, amount double")
-
-
-def arriving(rows: DataFrame, product_id, rank: list[str], shown: list) -> DataFrame:
-    """Rows of either stream in one form: what decides between rows of one key, and what they tell."""
-    as_list = lambda columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    return (rows.withColumn("arrived", F.timestamp_seconds(F.col("batch_no").cast("long") * 86_400))
-            .withWatermark("arrived", "1 second")  # of the newest batch, more rows may come
-            .select("order_id", F.col("batch_no").cast("int").alias("batch_no"), "arrived", product_id.cast("long").alias("product_id"),
-                    as_list(rank).alias("rank"), as_list(shown).alias("shown")))
-
-
-def order_of(rank: str) -> list[tuple]:
-    """Null sorts before every value."""
-    return [(value is not None, value) for value in json.loads(rank).values()]
+PROGRESS = "epoch bigint, complete int"
 
 
-def decide(headers: dict[int, list], lines: dict[tuple[int, int], list], complete: int) -> tuple[list[tuple], int | None]:
-    """Takes the lines out that can be decided once all batches up to ``complete`` are in.
-    Returns them, and the batch that the next of the others waits for."""
-    decided, waits = [], []
-    for batch_no, product_id in sorted(lines):
-        before = [b for b in headers if b <= batch_no]
-        source = max(before) if before else batch_no + 1
-        needed = batch_no if before else batch_no + 1
-        if max(batch_no, needed) > complete:
-            waits.append(batch_no if batch_no > complete else needed)
-            continue
-        customer_id, order_date = headers[source][1].values() if source in headers else (None, None)
-        amount = lines.pop((batch_no, product_id))[1]["amount"]
-        decided.append((batch_no, product_id, *(("matched", source) if source in headers else ("expired", None)),
-                        customer_id, order_date, amount))
-    oldest = min([complete + 1, *(b for b, _ in lines)])  # of lines that may still need a header
-    for b in [b for b in headers if any(b < other <= oldest for other in headers)]:
-        del headers[b]
-    return decided, min(waits, default=None)
+def headers_by_order(order_headers: DataFrame) -> DataFrame:
+    """Per order, the greatest header of each batch that delivered it.
 
-
-def meet(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One order's new rows and its state, or its timer."""
-    if pd.isna(key[0]):  # marks the end of a delivery
-        return
-    kept = json.loads(state.get[0]) if state.exists else [[], []]
-    headers, lines = {b: row for b, row in kept[0]}, {tuple(k): row for k, row in kept[1]}
-    for some in arrived:
-        for batch_no, product_id, rank, shown in zip(some["batch_no"], some["product_id"], some["rank"], some["shown"], strict=True):
-            rows, name = (headers, int(batch_no)) if pd.isna(product_id) else (lines, (int(batch_no), int(product_id)))
-            if name not in rows or order_of(rank) > order_of(rows[name][0]):
-                rows[name] = [rank, json.loads(shown)]
-    complete = (state.getCurrentWatermarkMs() + 1000) // DAY - 1
-    decided, waits_for = decide(headers, lines, complete)
-    state.update((json.dumps([list(headers.items()), list(lines.items())]),))
-    if waits_for is not None:
-        state.setTimeoutTimestamp(waits_for * DAY)
-    if decided:
-        columns = ["batch_no", "product_id", "outcome", "header_batch", "customer_id", "order_date", "amount"]
-        found = pd.DataFrame(decided, columns=columns, dtype=object)
-        found.insert(1, "order_id", int(key[0]))
-        yield found
+    Rows compare column by column in table order, so the columns after the last one shown don't
+    matter and are left out before the shuffle.
+    """
+    shown = ("customer_id", "order_date")
+    compared = order_headers.columns[:max(map(order_headers.columns.index, shown)) + 1]
+    rows = order_headers.select(*dict.fromkeys(["batch_no", "order_id", *compared])).repartition("order_id")
+    greatest = greatest_per_key(rows, ["order_id", "batch_no"], [c for c in compared if c != "batch_no"])
+    return greatest.groupBy("order_id").agg(F.collect_list(F.struct(F.col("batch_no").cast("int").alias("batch_no"), *shown)).alias("headers"))
 
 
-def match_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """A stream with one row per batch, order and product, as soon as it can be decided.
+def match_lines(order_details: DataFrame, order_headers: DataFrame, before: int, complete: int) -> DataFrame:
+    """One row per batch, order and product that can be decided now that all batches up to
+    ``complete`` are in, and couldn't when only those up to ``before`` were.
 
     A line takes its order's header from its own batch, else from the latest earlier one, else from
     the next; without any it is ``expired``. Of several rows for one line, or several headers of an
     order in one batch, the greatest stands, so the order of arrival doesn't matter.
     """
-    amount = line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")).cast("double").alias("amount")
-    lines = arriving(order_details, F.coalesce("product_id", F.lit(0)), ["quantity", "unit_price", "discount"], [amount])
-    headers = arriving(order_headers, F.lit(None), order_headers.columns, [
-        "customer_id", F.to_date(parse_text_timestamp("order_date")).cast("string").alias("order_date")])
-    found = lines.unionByName(headers).groupBy("order_id").applyInPandasWithState(
-        meet, MATCHES, "kept string", "append", GroupStateTimeout.EventTimeTimeout)
-    return found.withColumn("order_date", F.to_date("order_date"))
+    waiting = order_details.where(F.col("order_id").isNotNull() & F.col("batch_no").between(before, complete))
+    lines = greatest_per_key(waiting.repartition("order_id"), ["order_id", "batch_no", "product_id"],
+                             ["quantity", "unit_price", "discount"])
+    known = headers_by_order(order_headers.where(F.col("order_id").isNotNull() & (F.col("batch_no") <= complete)))
+    earlier = F.array_max(F.filter("headers", lambda h: h["batch_no"] <= F.col("batch_no")))
+    following = F.array_max(F.filter("headers", lambda h: h["batch_no"] == F.col("batch_no") + 1))
+    decided_by = F.col("batch_no") + F.when(F.col("earlier").isNull(), 1).otherwise(0)
+    return (lines.join(known, "order_id", "left").withColumn("earlier", earlier)
+            .where((decided_by > before) & (decided_by <= complete))
+            .withColumn("header", F.coalesce("earlier", following))
+            .select(F.col("batch_no").cast("int").alias("batch_no"), "order_id", "product_id",
+                    F.when(F.col("header").isNull(), "expired").otherwise("matched").alias("outcome"),
+                    F.col("header.batch_no").alias("header_batch"), "header.customer_id",
+                    F.to_date(parse_text_timestamp(F.col("header.order_date"))).alias("order_date"),
+                    line_amount(F.col("unit_price"), F.col("quantity"), F.col("discount")).cast("double").alias("amount")))
 
 
 def end_of_delivery(table: DataFrame, last_batch: int) -> DataFrame:
@@ -106,12 +65,21 @@ def end_of_delivery(table: DataFrame, last_batch: int) -> DataFrame:
 
 def run_waiting_room(spark: SparkSession, order_details: DataFrame, order_headers: DataFrame, root: str) -> None:
     """Takes in what has arrived and adds the decided lines under ``root``/lines, expired ones under
-    ``root``/rejects as well. Run again, it goes on where it stopped; a repeated micro-batch overwrites
-    its own folder."""
-    def write(found: DataFrame, epoch: int) -> None:
-        found.write.mode("overwrite").parquet(f"{root}/lines/epoch={epoch}")
-        written = found.sparkSession.read.parquet(f"{root}/lines/epoch={epoch}")
-        written.where("outcome = 'expired'").write.mode("overwrite").parquet(f"{root}/rejects/epoch={epoch}")
-
-    (match_lines(order_details, order_headers).writeStream.foreachBatch(write).outputMode("append")
-     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    ``root``/rejects as well. Run again, it goes on where it stopped: progress is recorded last, and
+    a run that was stopped before that is repeated into its own folder."""
+    layout = StreamLayout(root)
+    streams = {"order_details": order_details, "order_headers": order_headers}
+    drain(streams, layout)
+    received = {name: received_rows(spark, layout, name, stream.schema) for name, stream in streams.items()}
+    newest = [rows.agg(F.max("batch_no")).first()[0] for rows in received.values()]
+    epoch, before = 0, -1
+    if path_exists(spark, f"{root}/progress"):
+        epoch, before = spark.read.parquet(f"{root}/progress").agg(F.max("epoch") + 1, F.max("complete")).first()
+    if None in newest or min(newest) - 1 <= before:
+        return
+    complete = min(newest) - 1
+    match_lines(received["order_details"], received["order_headers"], before, complete).write.mode("overwrite").parquet(
+        f"{root}/lines/epoch={epoch}")
+    written = spark.read.parquet(f"{root}/lines/epoch={epoch}")
+    written.where("outcome = 'expired'").write.mode("overwrite").parquet(f"{root}/rejects/epoch={epoch}")
+    spark.createDataFrame([(epoch, complete)], PROGRESS).write.mode("append").parquet(f"{root}/progress")
