@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from starmart import jobs
 from starmart.operators.integrity import integrity_split
 from starmart.operators.keys import greatest_per_key
+from starmart.plans.pipeline import product_frames
 from starmart.sources.raw import first_batch_view
 
 
@@ -28,7 +29,7 @@ def test_batch_filter_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(lines)
     assert "PushedFilters: [IsNotNull(batch_no), EqualTo(batch_no,1)]" in plan
     assert "ReadSchema: struct<order_id:bigint,quantity:bigint,batch_no:int>" in plan
-    monthly = _plan(jobs.monthly_sales(spark, small_dir))
+    monthly = _plan(product_frames(jobs.warehouse(spark, small_dir).merged.star)["monthly_sales"])  # what is then written
     assert "ReadSchema: struct<product_sk:bigint,date_sk:int,geography_sk:bigint,amount:decimal(38,6)>" in monthly
 
 
