@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.operators import products
 from starmart.operators.mart import catalog_view
+from starmart.plans.pipeline import publish_product
 from starmart.plans.store import Store
 
 
@@ -24,6 +26,12 @@ def test_products_are_published_registered_and_recorded(spark, small_dir):
         assert runs.where("status = 'SUCCEEDED'").count() >= 1
 
 
+def test_publishing_a_table_computes_no_other(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(products, "rank_within", None)  # monthly sales have no ranks, the other tables do
+    star = jobs.warehouse(spark, small_dir).merged.star
+    assert publish_product(spark, Store(spark, str(tmp_path)), star, "monthly_sales").count() > 0
+
+
 def test_suites_are_logged_with_their_run(spark, small_dir):
     for suite in (jobs.staging_suite, jobs.delta_suite):
         result = suite(spark, small_dir)
