@@ -14,27 +14,21 @@ from starmart.operators.keys import rank_within
 MONTHLY_KEYS = ("year", "month", "category_name", "country")
 
 
-def _monthly_groups(pre: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
-                    dim_geography: DataFrame) -> DataFrame:
-    joined = (pre.join(dim_date.select("date_sk", "year", "month"), "date_sk")
-              .join(dim_product.select("product_sk", "category_name"), "product_sk")
-              .join(dim_geography.select("geography_sk", "country"), "geography_sk")
-              .filter(F.col("category_name").isNotNull() & F.col("country").isNotNull()))
-    return (joined.groupBy(F.col("year").cast("int").alias("year"),
-                           F.col("month").cast("int").alias("month"), "category_name", "country")
-            .agg(F.sum("amount").cast(AMOUNT).alias("total_exact")))
-
-
 def monthly_sales_exact(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                         dim_geography: DataFrame) -> DataFrame:
     """Sales by year, month, category and country as exact decimals (``total_exact``).
 
-    Facts are first summed per (date_sk, product_sk, geography_sk) so the joins to
-    the dimensions see one row per combination rather than one per line.
+    Nearly every fact has a date, product and place of its own, so summing them by key first
+    would only shuffle them once more.
     """
-    pre = (facts.groupBy("date_sk", "product_sk", "geography_sk")
-           .agg(F.sum("amount").alias("amount")))
-    return _monthly_groups(pre, dim_date, dim_product, dim_geography)
+    joined = (facts.select("date_sk", "product_sk", "geography_sk", "amount")
+              .join(dim_geography.select("geography_sk", "country"), "geography_sk")
+              .join(dim_product.select("product_sk", "category_name"), "product_sk")
+              .join(dim_date.select("date_sk", "year", "month"), "date_sk")
+              .filter(F.col("category_name").isNotNull() & F.col("country").isNotNull()))
+    return (joined.groupBy(F.col("year").cast("int").alias("year"),
+                           F.col("month").cast("int").alias("month"), "category_name", "country")
+            .agg(F.sum("amount").cast(AMOUNT).alias("total_exact")))
 
 
 def monthly_sales(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
@@ -47,20 +41,11 @@ def published_monthly(exact: DataFrame) -> DataFrame:
     return exact.select(*MONTHLY_KEYS, F.col("total_exact").cast("double").alias("total_sales"))
 
 
-def monthly_sales_delta(old_facts: DataFrame, new_facts: DataFrame, keys: DataFrame,
-                        dim_date: DataFrame, dim_product: DataFrame,
+def monthly_sales_delta(changes: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                         dim_geography: DataFrame) -> DataFrame:
-    """Change of monthly sales caused by the facts whose (order_id, product_id) is in
-    ``keys``: their new amounts minus their old ones.  Only the touched facts are
-    read past a semi join, so the work follows the size of the delivery."""
-    touched = keys.select("order_id", "product_id").distinct()
-    cols = ["date_sk", "product_sk", "geography_sk", "amount"]
-    old = old_facts.join(touched, ["order_id", "product_id"], "left_semi").select(
-        "date_sk", "product_sk", "geography_sk", (-F.col("amount")).alias("amount"))
-    new = new_facts.join(touched, ["order_id", "product_id"], "left_semi").select(*cols)
-    pre = (old.unionByName(new).groupBy("date_sk", "product_sk", "geography_sk")
-           .agg(F.sum("amount").alias("amount")))
-    return _monthly_groups(pre, dim_date, dim_product, dim_geography)
+    """Change of monthly sales caused by a delivery.  ``changes`` are those of its fact merge, so
+    the work follows the size of the delivery and no other facts are read."""
+    return monthly_sales_exact(changes, dim_date, dim_product, dim_geography)
 
 
 def merge_monthly(current: DataFrame, delta: DataFrame) -> DataFrame:

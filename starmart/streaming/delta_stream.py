@@ -160,12 +160,10 @@ class WarehouseStream:
         prefix = f"stream/batch_{batch_no}"
         new_star, result = merge_batch(star, rows, batch_no, self.as_of[batch_no],
                                        lambda name, df: self.store.put(f"{prefix}/{name.split('/')[-1]}", df))
-        facts = self.store.put(f"{prefix}/fact_sales", new_star.facts)
+        self.store.put(f"{prefix}/fact_sales", new_star.facts)
         self.store.put(f"{prefix}/line_rejects", result.facts.rejects)
         d = star.dims
-        keys = rows["order_details"].filter(F.col("batch_no") == F.lit(batch_no))
-        delta = monthly_sales_delta(star.facts, facts, keys, d["dim_date"], d["dim_product"],
-                                    d["dim_geography"])
+        delta = monthly_sales_delta(result.facts.changes, d["dim_date"], d["dim_product"], d["dim_geography"])
         self.store.put(f"{prefix}/monthly_sales", merge_monthly(self.monthly_sales(applied_before), delta))
         if self.on_checks is not None:
             self.on_checks(batch_no, delta_suite(rows, batch_no))

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from starmart.operators.facts import fact_sales, order_lookups
-from starmart.operators.merge import apply_fact_batch, marked_facts
+from starmart.operators.merge import apply_fact_batch, delta_order_headers, marked_facts
 from starmart.plans.store import Store
 
 
@@ -53,3 +53,5 @@ def test_merge_matches_lines_with_facts_once(spark, tmp_path):
     assert [(r.order_id, r.quantity, r.amount) for r in out.updated.collect()] == [(1, 2, 4.0)]
     assert sorted((r.order_id, r.quantity) for r in out.facts.collect()) == [(1, 2), (2, 5)]
     assert "Join" not in out.updated._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.date_sk, r.product_sk, r.geography_sk, r.amount) for r in out.changes.collect()) == [(20240101, 1, 1, 2), (20240101, 1, 1, 5)]
+    assert "Join" not in out.changes._jdf.queryExecution().optimizedPlan().toString()
