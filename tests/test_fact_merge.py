@@ -55,3 +55,11 @@ def test_merge_matches_lines_with_facts_once(spark, tmp_path):
     assert "Join" not in out.updated._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r.date_sk, r.product_sk, r.geography_sk, r.amount) for r in out.changes.collect()) == [(20240101, 1, 1, 2), (20240101, 1, 1, 5)]
     assert "Join" not in out.changes._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_repeated_headers_are_compared(spark):
+    headers = spark.createDataFrame([(1, "a", 2), (2, "b", 2), (2, "b", 2), (3, "c", 2), (3, None, 2), (3, "d", 2), (4, "e", 3), (None, "f", 2)],
+                                    "order_id long, ship_name string, batch_no int")
+    found = delta_order_headers(headers, 2)
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 2), (2, "b", 2), (3, "d", 2)]
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
