@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import AMOUNT
@@ -65,13 +65,22 @@ def employee_performance(facts: DataFrame, dim_date: DataFrame,
     """
     people = dim_employee.filter(F.col("full_name").isNotNull()).select(
         "employee_sk", "full_name", "title", "age_at_hire", "city", "country")
+    quarter = ["year", "quarter", "employee_sk"]
+    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (facts.join(dim_date.select("date_sk", "year", "quarter"), "date_sk")
-             .join(people.select("employee_sk"), "employee_sk"))
-    grouped = (lines.groupBy("year", "quarter", "employee_sk")
-               .agg(F.count_distinct("order_id").alias("orders"),
+             .join(people.select("employee_sk"), "employee_sk")
+             .select(*quarter, "amount", "order_id", "product_sk", "customer_sk").repartition(n, *quarter))
+    # The first row of each order, product and customer is marked. Sorts can spill, while several
+    # distinct counts at once would hold each line up to four times in memory before the shuffle.
+    # The number of partitions is fixed, since merged ones would be sorted by few tasks.
+    for c in ("order_id", "product_sk", "customer_sk"):
+        first = F.row_number().over(Window.partitionBy(*quarter, c).orderBy(c)) == 1
+        lines = lines.withColumn(f"_first_{c}", F.col(c).isNotNull() & first)
+    grouped = (lines.groupBy(*quarter)
+               .agg(F.count_if("_first_order_id").alias("orders"),
                     F.sum("amount").cast(AMOUNT).alias("_sales"),
-                    F.count_distinct("product_sk").alias("distinct_products"),
-                    F.count_distinct("customer_sk").alias("distinct_customers")))
+                    F.count_if("_first_product_sk").alias("distinct_products"),
+                    F.count_if("_first_customer_sk").alias("distinct_customers")))
     ranked = rank_within(grouped, ["year", "quarter"], "_sales", "sales_rank")
     return (ranked.join(people, "employee_sk")
             .select(F.col("year").cast("int"), F.col("quarter").cast("int"), "employee_sk",

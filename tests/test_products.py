@@ -24,3 +24,11 @@ def test_monthly_sales_sum_once(spark):
     found = products.monthly_sales_exact(facts, dates, goods, places)
     assert sorted(map(tuple, found.collect())) == [(2024, 1, "Rice", "Spain", Decimal(30)), (2024, 1, "Tea", "Spain", Decimal(10))]
     assert _plan(found).count("Aggregate [") == 1
+
+
+def test_employee_counts_need_no_copies_of_the_sales(spark):
+    facts, dates, _ = _tables(spark)
+    people = spark.range(1).selectExpr("1L AS employee_sk", "'A B' AS full_name", "'' AS title", "30 AS age_at_hire", "'' AS city", "'' AS country")
+    found = products.employee_performance(facts, dates, people)
+    assert [(r.orders, r.distinct_products, r.distinct_customers, r.total_sales) for r in found.collect()] == [(3, 2, 1, 40.0)]
+    assert "Expand" not in _plan(found)
