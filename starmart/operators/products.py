@@ -110,7 +110,8 @@ def shipper_logistics(facts: DataFrame, dim_date: DataFrame, dim_shipper: DataFr
                     F.sum("quantity").alias("units"),
                     F.sum("amount").alias("_sales"),
                     F.avg("density").alias("avg_density"),
-                    F.avg("gdp").alias("avg_gdp")))
+                    F.avg("gdp").alias("avg_gdp"))
+               .checkpoint())  # both ranks and the result read it
     freight = F.col("_freight").cast("double")
     sales = F.col("_sales").cast("double")
     pct = F.when(F.col("_sales") > 0, F.lit(100.0) * freight / sales).otherwise(F.lit(0.0))

@@ -32,3 +32,11 @@ def test_employee_counts_need_no_copies_of_the_sales(spark):
     found = products.employee_performance(facts, dates, people)
     assert [(r.orders, r.distinct_products, r.distinct_customers, r.total_sales) for r in found.collect()] == [(3, 2, 1, 40.0)]
     assert "Expand" not in _plan(found)
+
+
+def test_shipper_ranks_share_one_summary(spark):
+    facts, dates, places = _tables(spark)
+    shippers = spark.range(1).selectExpr("1L AS shipper_sk", "'S' AS company_name", "'' AS phone")
+    found = products.shipper_logistics(facts, dates, shippers, places)
+    assert [(r.shipments, r.units, r.cost_rank, r.volume_rank) for r in found.collect()] == [(3, 8, 1, 1)]
+    assert "order_id" not in _plan(found)
