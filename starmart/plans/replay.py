@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_text_timestamp
 from starmart.functions.money import line_amount
 from starmart.operators.dimensions import calendar_rows
-from starmart.operators.keys import greatest_per_key
+from starmart.operators.keys import greatest_per_key, only_near
 from starmart.operators.merge import as_new_facts, judge_lines
 from starmart.plans.ledger import Ledger
 from starmart.plans.pipeline import Recorder
@@ -43,10 +43,11 @@ def replay_rejected_lines(spark: SparkSession, raw: Mapping[str, DataFrame], led
         folder = f"{ledger.name}_replays/{len(ledger.entries())}"
         calendar = store.put(f"{folder}/dim_date", extended_calendar(tables.dims["dim_date"], raw["order_headers"]))
         queue = store.get(parts["waiting_lines"][0]) if "waiting_lines" in parts else rejects
-        waiting = queue.select(*LINE).distinct().join(tables.facts.select(*LINE), LINE, "left_anti")
-        lines = greatest_per_key(raw["order_details"].join(waiting, LINE, "left_semi"), LINE,
+        queued = queue.select(*LINE).distinct()
+        waiting = store.put(f"{folder}/lines_to_judge", queued.join(only_near(tables.facts.select(*LINE), queued, LINE), LINE, "left_anti"))
+        lines = greatest_per_key(only_near(raw["order_details"], waiting, LINE).join(waiting, LINE, "left_semi"), LINE,
                                  ["batch_no", "quantity", "unit_price", "discount"])
-        headers = raw["order_headers"].join(waiting.select("order_id").distinct(), "order_id", "left_semi")
+        headers = only_near(raw["order_headers"], waiting, ["order_id"]).join(waiting.select("order_id").distinct(), "order_id", "left_semi")
         headers = greatest_per_key(headers, ["order_id"], ["batch_no", *(c for c in headers.columns if c != "batch_no")])
         judged = store.put(f"{folder}/judged_lines", judge_lines(
             lines.withColumnRenamed("batch_no", "line_batch"), headers.drop("batch_no"),

@@ -44,6 +44,8 @@ def test_replay_adds_what_a_plain_version_does_and_only_once(spark, small_dir):
     ledger = Ledger(loaded.store).branch("replay-test/ledger")
     added = replay_rejected_lines(spark, raw, ledger, star, rejects)
     assert {tuple(r)[:6] for r in added.collect()} == expected and expected
+    judged = [n for n in loaded.store.written if n.endswith("/lines_to_judge")]  # found once, then read
+    assert {(r["order_id"], r["product_id"]) for r in loaded.store.get(judged[0]).collect()} == waiting
     assert ledger.current()["fact_sales"].count() == len(facts) + len(expected)
     left = ledger.current()["waiting_lines"].collect()
     assert {(r["order_id"], r["product_id"]) for r in left} == set(lines) - {e[:2] for e in expected}
