@@ -39,10 +39,13 @@ def withdraw_batch(spark: SparkSession, raw: Mapping[str, DataFrame], ledger: Le
             star, result = merge_batch(star, raw, later, as_of[later], put)
             put(f"batch_{later}/line_rejects", result.facts.rejects)
             star.facts = put(f"batch_{later}/fact_sales", star.facts)
-        put("dim_customer", star.dims["dim_customer"])
-        put("fact_sales", star.facts)
+            tables = {name: f"{folder}/batch_{later}/{name}" for name in ("dim_customer", "fact_sales")}
+        if star is before:  # no later batch has written them
+            tables = {name: f"{folder}/{name}" for name in ("dim_customer", "fact_sales")}
+            put("dim_customer", star.dims["dim_customer"])
+            put("fact_sales", star.facts)
         put("withdrawn", spark.createDataFrame([(b,) for b in sorted(gone | {batch_no})], "batch_no int"))
-        ledger.commit(ledger.entries()[-1]["batch_no"], {name: f"{folder}/{name}" for name in ("dim_customer", "fact_sales", "withdrawn")})
+        ledger.commit(ledger.entries()[-1]["batch_no"], tables | {"withdrawn": f"{folder}/withdrawn"})
         star = current_star(ledger, before)
         publish_products(spark, published or store, star, recorder)
         recorder.end(run_id, "withdraw_batch", "SUCCEEDED", f"batch {batch_no}")
